@@ -105,3 +105,72 @@ def build_lookup_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed registry-and-configuration snapshot per request."""
     t = Tables(spark, folder)
     return ops.build_lookup_snapshot(t.request_registry, t.product_config)
+
+
+# Reference statements of the results above, in DuckDB SQL over the same tables.
+
+FILE_LINE_NUMBERS_SQL = """
+SELECT file_path, byte_offset,
+       (rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1)::BIGINT AS line_index,
+       (count(*) OVER (PARTITION BY file_path))::BIGINT AS line_count
+FROM file_lines
+"""
+
+FILE_NAME_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT file_path FROM (SELECT file_path FROM file_lines UNION ALL SELECT file_path FROM landing_events)),
+n AS (SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_name FROM p)
+SELECT file_path, file_name, regexp_matches(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$') AS matches,
+       CASE WHEN regexp_matches(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$') THEN regexp_extract(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) END AS business_id,
+       CASE WHEN regexp_matches(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$') THEN regexp_extract(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) END AS product_id,
+       CASE WHEN regexp_matches(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$') THEN regexp_extract(file_name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 3) END AS tag
+FROM n
+"""
+
+FOOTER_RECONCILIATION_SQL = """
+WITH l AS (
+  SELECT file_path, line, byte_offset,
+         rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+f AS (
+  SELECT file_path, greatest(max(n) - 2, 0) AS counted, arg_max(line, byte_offset) AS footer,
+         CASE WHEN regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^([^_]*)_([^_]*)_(.*)[.]txt$')
+              THEN regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) END AS b,
+         CASE WHEN regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^([^_]*)_([^_]*)_(.*)[.]txt$')
+              THEN regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) END AS p
+  FROM l GROUP BY file_path),
+v AS (
+  SELECT l.file_path, count(*) FILTER (WHERE len(string_split(l.line, '|')) = c.field_length) AS ok
+  FROM l JOIN f USING (file_path) JOIN product_config c ON c.business_id = f.b AND c.product_id = f.p
+  WHERE l.idx BETWEEN 1 AND f.counted GROUP BY l.file_path)
+SELECT f.file_path, f.counted::BIGINT AS counted,
+       CASE WHEN regexp_matches(trim(footer), '^[0-9]+$') THEN TRY_CAST(trim(footer) AS BIGINT) END AS declared,
+       coalesce(CASE WHEN regexp_matches(trim(footer), '^[0-9]+$') THEN TRY_CAST(trim(footer) AS BIGINT) END = f.counted, false) AS footer_ok,
+       c.field_length::INTEGER AS field_length,
+       CASE WHEN c.field_length IS NOT NULL THEN coalesce(v.ok, 0) END::BIGINT AS valid_records,
+       CASE WHEN c.field_length IS NOT NULL THEN f.counted - coalesce(v.ok, 0) END::BIGINT AS rejected_records
+FROM f LEFT JOIN product_config c ON c.business_id = f.b AND c.product_id = f.p
+LEFT JOIN v USING (file_path)
+"""
+
+SPLIT_RECORDS_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines)
+SELECT r.request_id, r.business_id, r.product_id, r.file_path, l.idx::BIGINT AS record_number,
+       c.field_length::INTEGER AS field_length, greatest(l.n - 2, 0)::BIGINT AS total_records,
+       string_split(l.line, '|') AS fields, l.line AS raw_text
+FROM request_registry r JOIN product_config c USING (business_id, product_id)
+JOIN l ON l.file_path = r.file_path
+WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = c.field_length
+"""
+
+EXPORT_BATCH_PLAN_SQL = """
+WITH n AS (SELECT file_path, count(*) AS lines FROM file_lines GROUP BY file_path)
+SELECT r.request_id, greatest(coalesce(n.lines, 0) - 2, 0)::BIGINT AS records,
+       c.configuration_split_size::INTEGER AS batch_size,
+       greatest(1, ceil(greatest(coalesce(n.lines, 0) - 2, 0) / c.configuration_split_size))::BIGINT AS batches
+FROM request_registry r JOIN product_config c USING (business_id, product_id)
+LEFT JOIN n USING (file_path)
+"""

@@ -100,3 +100,62 @@ def alert_screening_context(spark: SparkSession, folder: str) -> DataFrame:
 def frame_records_as_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the framed files rebuilt from screened records, one file per request."""
     return results.framed_file_lines(Tables(spark, folder).record_messages)
+
+
+# Reference statements of the results above, in DuckDB SQL over the same tables.
+
+_SCREENED_COPIES_SQL = """
+  SELECT *, json_extract_string(txt, '$.requestId') AS rid,
+         TRY_CAST(json_extract(txt, '$.recordNumber') AS BIGINT) AS rno
+  FROM (SELECT *, TRY(decode(value)) AS txt FROM record_messages)
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+"""
+
+REQUEST_PROGRESS_SQL = """
+WITH c AS (""" + _SCREENED_COPIES_SQL + """),
+s AS (SELECT rid, count(DISTINCT rno) AS processed, max(TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT)) AS total
+      FROM c WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
+      GROUP BY rid)
+SELECT r.request_id, r.business_id, r.product_id, s.total AS total_records,
+       coalesce(s.processed, 0)::BIGINT AS processed,
+       coalesce(s.total IS NOT NULL AND coalesce(s.processed, 0) = s.total, false) AS complete
+FROM request_registry r LEFT JOIN s ON s.rid = r.request_id
+"""
+
+REDELIVERY_COUNTS_SQL = """
+WITH c AS (""" + _SCREENED_COPIES_SQL + """)
+SELECT rid AS request_id, count(*)::BIGINT AS messages,
+       count(DISTINCT (topic, "partition", "offset"))::BIGINT AS distinct_messages,
+       (count(*) - count(DISTINCT (topic, "partition", "offset")))::BIGINT AS replayed_reads,
+       count(DISTINCT rno)::BIGINT AS distinct_records,
+       (SELECT count(*) FROM (SELECT rno FROM c c2 WHERE c2.rid = c.rid AND c2.rno IS NOT NULL GROUP BY rno
+                              HAVING count(DISTINCT (topic, "partition", "offset")) >= 2))::BIGINT AS redelivered_records
+FROM c WHERE rid IS NOT NULL AND rno IS NOT NULL GROUP BY rid
+"""
+
+RESULT_ROW_COUNT_SQL = """
+WITH c AS (""" + _SCREENED_COPIES_SQL + """),
+k AS (SELECT rid, rno, arg_max(txt, ("timestamp", "partition", "offset")) AS txt
+      FROM c WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
+      GROUP BY rid, rno)
+SELECT rid AS request_id, rno AS record_number,
+       greatest(coalesce(json_array_length(json_extract(txt, '$.hits')), 0), 1)::BIGINT AS result_rows
+FROM k
+"""
+
+STATUS_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM status_messages),
+j AS (SELECT *, TRY(decode(value)) AS txt FROM d)
+SELECT "partition", "offset", "timestamp",
+       json_extract_string(txt, '$.businessId') AS business_id, json_extract_string(txt, '$.productId') AS product_id,
+       json_extract_string(txt, '$.requestId') AS request_id,
+       TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT) AS total_records,
+       TRY_CAST(json_extract(txt, '$.totalRecordsProcessed') AS BIGINT) AS processed,
+       json_extract_string(txt, '$.source') AS source,
+       CASE lower(json_extract_string(txt, '$.source')) WHEN 'readandsplitfilerequest' THEN 0
+            WHEN 'sparkstreamingstatenotifier' THEN 1 WHEN 'sparkoutputfilewriter' THEN 2 END AS stage
+FROM j WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+  AND coalesce(length(json_extract_string(txt, '$.businessId')), 0) > 0
+  AND coalesce(length(json_extract_string(txt, '$.productId')), 0) > 0
+  AND coalesce(length(json_extract_string(txt, '$.requestId')), 0) > 0
+"""
