@@ -421,3 +421,19 @@ def line_numbers(lines: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> Da
     """Every line's 0-based position in its file and the file's line count."""
     return number_lines(lines.select("file_path", "byte_offset"), block_bytes) \
         .select("file_path", "byte_offset", "line_index", F.col("line_count").cast("bigint"))
+
+
+def width_valid_counts(lines: DataFrame, width: int) -> DataFrame:
+    """Per file: records (lines 1 .. n-2) that split into exactly ``width`` fields.
+
+    Counted from per-(file, field count) aggregates minus the header and
+    footer, without joining the lines to anything.
+    """
+    fc = field_count(F.col("line"))
+    per_width = lines.groupBy("file_path").agg(F.count_if(fc == width).alias("_n"))
+    stats = file_stats(lines).select(
+        "file_path", "line_count",
+        (field_count(F.col("header")) == width).cast("bigint").alias("_h"),
+        (field_count(F.col("footer")) == width).cast("bigint").alias("_f"))
+    valid = F.when(F.col("line_count") <= 2, F.lit(0)).otherwise(F.col("_n") - F.col("_h") - F.col("_f"))
+    return stats.join(per_width, "file_path").select("file_path", valid.cast("bigint").alias("valid_records"))

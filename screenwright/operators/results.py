@@ -26,13 +26,14 @@ def hit_count(hits: Column) -> Column:
     return F.coalesce(F.size(hits), F.lit(0))
 
 
-def flatten_results(records: DataFrame) -> DataFrame:
+def flatten_results(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record and hit (post-filtered); a record without hits gives one row.
 
-    ``records`` holds one parsed record value per row in column ``r``.
+    ``records`` holds one parsed record value per row in column ``r``;
+    ``carry`` names further columns kept on every output row.
     """
     r = F.col("r")
-    exploded = records.select(r, F.posexplode_outer(r["hits"]).alias("hit_index", "hit"))
+    exploded = records.select(r, *carry, F.posexplode_outer(r["hits"]).alias("hit_index", "hit"))
     return exploded.select(
         r["requestId"].alias("request_id"), r["businessId"].alias("business_id"),
         r["productId"].alias("product_id"), r["filePath"].alias("file_path"),
@@ -44,7 +45,8 @@ def flatten_results(records: DataFrame) -> DataFrame:
         F.col("hit_index").cast("int").alias("hit_index"),
         F.col("hit")["matchId"].alias("match_id"), F.col("hit")["description"].alias("description"),
         F.col("hit")["matchableItemId"].alias("matchable_item_id"),
-        F.when(F.col("hit_index").isNotNull(), F.lit("risk")).alias("decision"))
+        F.when(F.col("hit_index").isNotNull(), F.lit("risk")).alias("decision"),
+        *carry)
 
 
 def store_screened_results(messages: DataFrame) -> DataFrame:
