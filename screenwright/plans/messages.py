@@ -104,11 +104,15 @@ def frame_records_as_files(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference statements of the results above, in DuckDB SQL over the same tables.
 
+# Values that are not JSON objects are nulled before any JSON function sees them.
 _SCREENED_COPIES_SQL = """
   SELECT *, json_extract_string(txt, '$.requestId') AS rid,
          TRY_CAST(json_extract(txt, '$.recordNumber') AS BIGINT) AS rno
-  FROM (SELECT *, TRY(decode(value)) AS txt FROM record_messages)
-  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+  FROM (SELECT * REPLACE (CASE WHEN ok THEN txt END AS txt)
+        FROM (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT'
+                             ELSE false END AS ok
+              FROM (SELECT *, TRY(decode(value)) AS txt FROM record_messages)))
+  WHERE ok
 """
 
 REQUEST_PROGRESS_SQL = """
@@ -145,7 +149,10 @@ FROM k
 
 STATUS_EVENTS_SQL = """
 WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM status_messages),
-j AS (SELECT *, TRY(decode(value)) AS txt FROM d)
+j0 AS (SELECT *, TRY(decode(value)) AS txt FROM d),
+j AS (SELECT * REPLACE (CASE WHEN ok THEN txt END AS txt)
+      FROM (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT'
+                           ELSE false END AS ok FROM j0))
 SELECT "partition", "offset", "timestamp",
        json_extract_string(txt, '$.businessId') AS business_id, json_extract_string(txt, '$.productId') AS product_id,
        json_extract_string(txt, '$.requestId') AS request_id,
@@ -154,7 +161,7 @@ SELECT "partition", "offset", "timestamp",
        json_extract_string(txt, '$.source') AS source,
        CASE lower(json_extract_string(txt, '$.source')) WHEN 'readandsplitfilerequest' THEN 0
             WHEN 'sparkstreamingstatenotifier' THEN 1 WHEN 'sparkoutputfilewriter' THEN 2 END AS stage
-FROM j WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+FROM j WHERE ok
   AND coalesce(length(json_extract_string(txt, '$.businessId')), 0) > 0
   AND coalesce(length(json_extract_string(txt, '$.productId')), 0) > 0
   AND coalesce(length(json_extract_string(txt, '$.requestId')), 0) > 0

@@ -57,5 +57,4 @@ def read_enriched_results(spark: SparkSession, root: str) -> DataFrame:
     latest = Window.partitionBy("request_id", "record_number")
     return (rows.withColumn("_latest", F.max("copy_order").over(latest))
             .where(F.col("copy_order") == F.col("_latest"))
-            .dropDuplicates(["request_id", "record_number", "hit_index"])
-            .select(*ENRICHED_COLUMNS))
+            .select(*ENRICHED_COLUMNS).distinct())
