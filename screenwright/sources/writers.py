@@ -53,8 +53,8 @@ def export_csv_batches(rows: DataFrame, root: str) -> None:
     """
     spark = rows.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    keyed = rows.select("*", F.col("business_id").alias("business"), F.col("product_id").alias("product"),
-                        F.col("request_id").alias("request"))
+    keyed = rows.drop("path").select("*", F.col("business_id").alias("business"),
+                                     F.col("product_id").alias("product"), F.col("request_id").alias("request"))
     part_cols = ["business", "product", "request", "batch_no"]
     (keyed.repartition(*part_cols).sortWithinPartitions(*part_cols, "record_number", "hit_index")
      .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*part_cols).csv(root))
