@@ -60,10 +60,24 @@ def export_csv_batches(rows: DataFrame, root: str) -> None:
      .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*part_cols).csv(root))
 
 
-def write_text_parts(rows: DataFrame, root: str, group_cols: Sequence[str], max_records: int | None = None) -> None:
-    """Write ``line`` text under one folder per group, optionally capping lines per file."""
-    writer = (rows.repartition(*group_cols).sortWithinPartitions(*group_cols)
-              .select(*group_cols, "line").write.mode("overwrite").partitionBy(*group_cols))
+def write_text_parts(rows: DataFrame, root: str, group_cols: Sequence[str], max_records: int | None = None,
+                     spread_cols: Sequence[str] = ()) -> None:
+    """Write ``line`` text under one folder per group, optionally capping lines per file.
+
+    Rows are hash-partitioned on ``group_cols`` plus ``spread_cols`` into
+    ``spark.sql.shuffle.partitions`` tasks. With no ``spread_cols`` a group
+    is written by one task (one file per group, or per ``max_records``
+    lines); ``spread_cols`` deal a group's rows over many tasks. The task
+    count is fixed rather than coalesced by size: output of many small
+    files costs per file, not per byte, so it is spread over all tasks.
+    Task outputs are committed straight to their folders (output committer
+    v2), so no single-threaded job commit renames every file.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*group_cols, *spread_cols]
+    writer = (rows.repartition(tasks, *cols).sortWithinPartitions(*cols).select(*group_cols, "line")
+              .write.mode("overwrite").partitionBy(*group_cols)
+              .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.text(root)
