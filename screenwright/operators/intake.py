@@ -113,24 +113,68 @@ def registered_files(request_registry: DataFrame, product_config: DataFrame | No
                                           "configuration_split_size"), CONFIG_KEY)
 
 
-def split_file_requests(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame,
-                        block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
-    """Split registered files of configured products into numbered record events.
+def checked_records(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame,
+                    block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+    """Every record of registered files of configured products, numbered, with its field count.
 
-    Only records with exactly ``field_length`` fields are kept; the others
-    keep their numbers (see :func:`quarantine_bad_records`).
+    One numbering pass serves both the kept records (:func:`split_rows`)
+    and the rejected ones (:func:`rejected_rows`).
     """
     files = registered_files(request_registry, product_config) \
         .select("file_path", "request_id", "business_id", "product_id", "field_length")
-    recs = numbered_records(lines, block_bytes, files)
-    fields = split_fields(F.col("line"))
-    return (recs.withColumn("fields", fields)
-            .where(F.size("fields") == F.col("field_length"))
+    return (numbered_records(lines, block_bytes, files)
             .select("request_id", "business_id", "product_id", "file_path",
                     F.col("record_number").cast("bigint").alias("record_number"),
                     F.col("field_length").cast("int").alias("field_length"),
                     F.col("counted").cast("bigint").alias("total_records"),
-                    "fields", F.col("line").alias("raw_text")))
+                    "line", field_count(F.col("line")).cast("int").alias("field_count")))
+
+
+def split_rows(checked: DataFrame) -> DataFrame:
+    """Record events: the checked records with exactly ``field_length`` fields."""
+    return (checked.where(F.col("field_count") == F.col("field_length"))
+            .select("request_id", "business_id", "product_id", "file_path", "record_number", "field_length",
+                    "total_records", split_fields(F.col("line")).alias("fields"), F.col("line").alias("raw_text")))
+
+
+def reject_reason(line, expected, found):
+    """Why a record fails the width check."""
+    return F.when(line == "", F.lit("blank line")).otherwise(
+        F.format_string("expected %d fields, found %d", expected, found))
+
+
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """Checked records of the wrong width, keeping their numbers, with a reason."""
+    return (checked.where(F.col("field_count") != F.col("field_length"))
+            .select("request_id", "file_path", "record_number", "field_count",
+                    reject_reason(F.col("line"), F.col("field_length"), F.col("field_count")).alias("reason"),
+                    "line"))
+
+
+def split_file_requests(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame,
+                        block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+    """Split registered files of configured products into numbered record events.
+
+    Only records with exactly ``field_length`` fields are kept; the others
+    keep their numbers (see :func:`rejected_rows`).
+    """
+    return split_rows(checked_records(lines, request_registry, product_config, block_bytes))
+
+
+def split_balance(summary: DataFrame, records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per request, the split summary with the records actually emitted and rejected.
+
+    ``balanced`` tells whether emitted plus rejected records equal the
+    counted total.
+    """
+    emitted = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("_emitted"))
+    dropped = rejected.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rejected"))
+    return (summary.drop("emitted", "rejected", "balanced")
+            .join(emitted, "request_id", "left").join(dropped, "request_id", "left")
+            .withColumn("emitted", F.coalesce("_emitted", F.lit(0)).cast("bigint"))
+            .withColumn("rejected", F.coalesce("_rejected", F.lit(0)).cast("bigint"))
+            .withColumn("balanced", F.col("emitted") + F.col("rejected") == F.col("counted"))
+            .drop("_emitted", "_rejected"))
 
 
 def split_summary(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame) -> DataFrame:
@@ -156,8 +200,7 @@ def quarantine_bad_records(lines: DataFrame, product_config: DataFrame,
     files = configured_files(lines, product_config).select("file_path", "field_length")
     recs = numbered_records(lines, block_bytes, files)
     fc = field_count(F.col("line"))
-    reason = F.when(F.col("line") == "", F.lit("blank line")).otherwise(
-        F.format_string("expected %d fields, found %d", F.col("field_length"), F.col("field_count")))
+    reason = reject_reason(F.col("line"), F.col("field_length"), F.col("field_count"))
     return (recs.withColumn("field_count", fc.cast("int"))
             .where(F.col("field_count") != F.col("field_length"))
             .select("file_path", F.col("record_number").cast("bigint").alias("record_number"),

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from screenwright.functions.messages import (
     RECORD_VALUE_TYPE,
+    SPLIT_SOURCE,
     STATUS_VALUE_TYPE,
     big_endian_int,
     big_endian_long,
@@ -221,3 +222,19 @@ def encode_record_messages(records: DataFrame) -> DataFrame:
                  "UTF-8").alias("key"),
         F.encode(F.to_json(value, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
         headers.alias("headers"))
+
+
+def split_status_messages(balance: DataFrame) -> DataFrame:
+    """One split status event per request, keyed by request id.
+
+    ``totalRecords`` is the number of records emitted for screening (0 lets
+    the request complete at once); ``declaredRecords`` and
+    ``countedRecords`` carry the footer's count and the lines counted
+    between header and footer.
+    """
+    event = F.struct(F.col("business_id").alias("businessId"), F.col("product_id").alias("productId"),
+                     F.col("request_id").alias("requestId"), F.col("emitted").alias("totalRecords"),
+                     F.lit(0).cast("bigint").alias("totalRecordsProcessed"), F.lit(SPLIT_SOURCE).alias("source"),
+                     F.col("declared").alias("declaredRecords"), F.col("counted").alias("countedRecords"))
+    return balance.select(F.encode("request_id", "UTF-8").alias("key"),
+                          F.encode(F.to_json(event), "UTF-8").alias("value"))

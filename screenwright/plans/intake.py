@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwright.operators import intake as ops
+from screenwright.operators import messages as msg
+from screenwright.session import job_output
+from screenwright.sources.messages import write_messages
 from screenwright.sources.tables import Tables
+from screenwright.sources.writers import save_table, write_text_parts
 
 
 def number_file_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,16 +31,47 @@ def reconcile_file_footers(spark: SparkSession, folder: str, strict: bool = Fals
     return ops.reconcile_file_footers(t.file_lines, t.product_config, strict)
 
 
-def split_file_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Numbered record events of registered files of configured products."""
-    t = Tables(spark, folder)
-    return ops.split_file_requests(t.file_lines, t.request_registry, t.product_config)
+def split_file_requests(spark: SparkSession, folder: str, strict: bool = False,
+                        out: str | None = None) -> DataFrame:
+    """Split registered files of configured products into record events, with all side outputs.
+
+    One numbering pass over the lines is saved as ``checked``; everything
+    else reads that table. Under ``out`` (a fresh job folder when not
+    given) the job writes:
 
+    - ``records``: the record events, which are returned;
+    - ``quarantine``: records of the wrong width, with their numbers and a reason;
+    - ``summary``: per request the declared and counted totals, the footer
+      check, the records emitted and rejected, and whether emitted plus
+      rejected equal counted;
+    - ``record_topic``: one keyed JSON message with headers per record;
+    - ``status_topic``: one split status event per request.
 
-def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of configured files that fail the width check."""
+    In strict mode a failed footer check or an unbalanced request fails the
+    job before anything is published.
+    """
     t = Tables(spark, folder)
-    return ops.quarantine_bad_records(t.file_lines, t.product_config)
+    root = job_output(spark, out, "split")
+    checked = save_table(ops.checked_records(t.file_lines, t.request_registry, t.product_config),
+                         f"{root}/checked")
+    records = save_table(ops.split_rows(checked), f"{root}/records")
+    rejected = save_table(ops.rejected_rows(checked), f"{root}/quarantine")
+    reconciled = ops.split_summary(t.file_lines, t.request_registry, t.product_config)
+    summary = save_table(ops.split_balance(reconciled, records, rejected), f"{root}/summary")
+    if strict:
+        failed = summary.where(~F.col("footer_ok") | ~F.col("balanced")).select("file_path").limit(10).collect()
+        if failed:
+            raise ValueError("split check failed for " + ", ".join(r.file_path for r in failed))
+    write_messages(msg.encode_record_messages(records), f"{root}/record_topic")
+    write_messages(msg.split_status_messages(summary), f"{root}/status_topic")
+    return records
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Records of configured files that fail the width check, written to a quarantine table."""
+    t = Tables(spark, folder)
+    rows = ops.quarantine_bad_records(t.file_lines, t.product_config)
+    return save_table(rows, f"{job_output(spark, out, 'quarantine')}/quarantine")
 
 
 def preview_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,17 +130,27 @@ def chunk_records_for_screening(spark: SparkSession, folder: str, chunk_size: in
     return ops.chunk_records(recs, chunk_size).select("request_id", "record_number", "chunk_no", "chunk_size")
 
 
-def stage_part_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated records to be staged in part files of at most the split size."""
+def stage_part_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validated records staged in text part files of at most the split size, one folder per request.
+
+    The staged rows are saved first as ``manifest`` (which record went to
+    which part); the text parts are written from it under
+    ``parts/request_id=<id>/part_no=<n>``, one file per part, so no file
+    holds more than the request's split size. The manifest is returned.
+    """
     t = Tables(spark, folder)
-    return ops.stage_part_rows(t.file_lines, t.request_registry, t.product_config) \
-        .select("request_id", "record_number", "raw_text")
+    root = job_output(spark, out, "stage")
+    manifest = save_table(ops.stage_part_rows(t.file_lines, t.request_registry, t.product_config),
+                          f"{root}/manifest")
+    write_text_parts(manifest.withColumn("line", F.col("raw_text")), f"{root}/parts", ["request_id", "part_no"])
+    return manifest.select("request_id", "record_number", "raw_text")
 
 
-def build_lookup_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed registry-and-configuration snapshot per request."""
+def build_lookup_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Keyed registry-and-configuration snapshot per request, saved as a table clustered by request id."""
     t = Tables(spark, folder)
-    return ops.build_lookup_snapshot(t.request_registry, t.product_config)
+    rows = ops.build_lookup_snapshot(t.request_registry, t.product_config)
+    return save_table(rows, f"{job_output(spark, out, 'snapshot')}/snapshot", key_cols=["request_id"])
 
 
 # Reference statements of the results above, in DuckDB SQL over the same tables.

@@ -3,14 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwright.operators import intake, messages as msg, results
+from screenwright.session import job_output
+from screenwright.sources.messages import write_messages
 from screenwright.sources.tables import Tables
+from screenwright.sources.writers import save_table, write_lines_per_group
 
 
-def decode_record_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed record events, with undecodable values marked for the dead-letter output."""
-    return msg.decode_record_messages(Tables(spark, folder).record_messages)
+def decode_record_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed record events saved as ``decoded``; undecodable values also go to ``dead_letters``.
+
+    A corrupt value is a row like any other (marked ``corrupt``), so the
+    job never stops on one; the dead-letter table is cut from the saved
+    decoded table, not from a second decode.
+    """
+    root = job_output(spark, out, "decode")
+    decoded = save_table(msg.decode_record_messages(Tables(spark, folder).record_messages), f"{root}/decoded")
+    decoded.where("corrupt").select("partition", "offset", "raw_value").write.parquet(f"{root}/dead_letters")
+    return decoded
 
 
 def decode_message_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +52,22 @@ def message_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         msg.message_quality(t.status_messages, False))
 
 
-def encode_record_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Split record events of the registered files as keyed JSON messages with headers."""
+def encode_record_messages(spark: SparkSession, folder: str, topic: str | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Split record events of the registered files as keyed JSON messages with headers.
+
+    The messages are saved as ``encoded`` (with their request and record)
+    and their ``key``, ``value`` and ``headers`` are appended to ``topic``
+    (by default ``record_topic`` under the job folder; a ``servers/topic``
+    name with ``fmt`` kafka goes to a broker through
+    :func:`~screenwright.sources.messages.write_messages`).
+    """
     t = Tables(spark, folder)
+    root = job_output(spark, out, "encode")
     split = intake.split_file_requests(t.file_lines, t.request_registry, t.product_config)
-    return msg.encode_record_messages(split)
+    encoded = save_table(msg.encode_record_messages(split), f"{root}/encoded")
+    write_messages(encoded.select("key", "value", "headers"), topic or f"{root}/record_topic")
+    return encoded
 
 
 def store_screened_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +120,17 @@ def alert_screening_context(spark: SparkSession, folder: str) -> DataFrame:
     return results.alert_screening_context(t.alerts, t.record_messages)
 
 
-def frame_records_as_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the framed files rebuilt from screened records, one file per request."""
-    return results.framed_file_lines(Tables(spark, folder).record_messages)
+def frame_records_as_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Framed files rebuilt from screened records, one text file per request.
+
+    The framed lines are saved as ``lines`` and returned; the files are
+    written from that table under ``files/file_name=<name>``, one file per
+    request with its lines in order.
+    """
+    root = job_output(spark, out, "frame")
+    lines = save_table(results.framed_file_lines(Tables(spark, folder).record_messages), f"{root}/lines")
+    write_lines_per_group(lines, f"{root}/files", "file_name", "line_index")
+    return lines
 
 
 # Reference statements of the results above, in DuckDB SQL over the same tables.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screenwright.operators import intake, screening
+from screenwright.session import job_output
 from screenwright.sources.tables import Tables
+from screenwright.sources.writers import save_table
 
 
 def settle_screening_attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,10 +21,15 @@ def resolve_risk_details(spark: SparkSession, folder: str) -> DataFrame:
     return screening.resolve_risk_details(t.screening_responses, t.risk_list)
 
 
-def open_screening_cases(spark: SparkSession, folder: str) -> DataFrame:
-    """Settled answers routed to cases or cleared."""
+def open_screening_cases(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Settled answers routed to cases or cleared, in one write.
+
+    The rows are saved partitioned by route, so case rows land under
+    ``route=case`` and cleared rows apart under ``route=cleared``.
+    """
     t = Tables(spark, folder)
-    return screening.open_screening_cases(t.screening_responses, t.risk_list)
+    rows = screening.open_screening_cases(t.screening_responses, t.risk_list)
+    return save_table(rows, f"{job_output(spark, out, 'cases')}/routed", partition_cols=["route"])
 
 
 def screen_names_against_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from screenwright.operators import landing, status
+from screenwright.session import job_output
+from screenwright.sources.messages import write_messages
 from screenwright.sources.tables import Tables
+from screenwright.sources.writers import save_table
+
+REGISTRY_COLUMNS = ["id", "business_id", "product_id", "file_path", "request_id", "status", "current_step"]
 
 
 def discover_landed_files(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -26,11 +32,36 @@ def admit_new_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_landed_files(spark: SparkSession, folder: str, as_of=None,
-                          quiet_seconds: int = landing.DEFAULT_QUIET_SECONDS) -> DataFrame:
-    """New screening requests for settled, well-named, unregistered files."""
+                          quiet_seconds: int = landing.DEFAULT_QUIET_SECONDS,
+                          registry: str | None = None, out: str | None = None) -> DataFrame:
+    """New screening requests for settled, well-named, unregistered files.
+
+    Writes under ``out``: ``requests`` (admitted and rejected files, the
+    rejected ones with their reason; returned) and ``file_events`` (one
+    create event per admitted file, keyed by event type). Admitted requests
+    are appended with status INITIALIZED to the ``registry`` table (by
+    default ``registry_additions`` under the job folder), with ids following
+    the largest id already registered.
+    """
     t = Tables(spark, folder)
-    return landing.register_landed_files(t.landing_events, t.request_registry, t.product_config,
-                                         as_of, quiet_seconds)
+    root = job_output(spark, out, "register")
+    rows = save_table(landing.register_landed_files(t.landing_events, t.request_registry, t.product_config,
+                                                    as_of, quiet_seconds), f"{root}/requests")
+    admitted = rows.where(F.col("status") == "INITIALIZED")
+    last_id = t.request_registry.agg(F.max("id")).first()[0] or 0
+    # A run admits the files landed since the last run: few rows, numbered in one ordered pass.
+    order = Window.orderBy("file_path")
+    additions = (admitted
+                 .select((F.lit(last_id) + F.row_number().over(order)).cast("bigint").alias("id"),
+                         "business_id", "product_id", "file_path", "request_id", "status",
+                         F.lit(None).cast("string").alias("current_step")))
+    additions.write.mode("append").parquet(registry or f"{root}/registry_additions")
+    event = F.struct("business_id", "product_id", "file_path", "request_id",
+                     landing.render_utc(F.col("modified_at")).alias("timestamp"),
+                     F.lit(landing.CREATE).alias("event_type"))
+    write_messages(admitted.select(F.encode(F.lit(landing.CREATE), "UTF-8").alias("key"),
+                                   F.encode(F.to_json(event), "UTF-8").alias("value")), f"{root}/file_events")
+    return rows
 
 
 def landing_file_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +75,16 @@ def apply_status_events(spark: SparkSession, folder: str) -> DataFrame:
     return status.folded_status(t.status_messages, t.request_registry)
 
 
-def update_request_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry after merging each request's decided status."""
+def update_request_registry(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The registry after merging each request's decided status, saved as the registry's next version.
+
+    Parquet files are immutable, so "in place" is a rewrite: the merged
+    registry (same rows, same ids, none inserted) is written as a new table
+    under ``out`` and returned; readers switch to it once it is complete.
+    """
     t = Tables(spark, folder)
-    return status.update_request_registry(t.request_registry, t.status_messages)
+    merged = status.update_request_registry(t.request_registry, t.status_messages)
+    return save_table(merged, f"{job_output(spark, out, 'registry')}/registry", key_cols=["id"])
 
 
 def lookup_request_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/screenwright/{purpose}-{uuid.uuid4().hex}"
+
+
+def job_output(spark: SparkSession, out: str | None, purpose: str) -> str:
+    """``out`` when the caller names an output folder, else a fresh job folder."""
+    return out.rstrip("/") if out else job_folder(spark, purpose)

@@ -76,8 +76,34 @@ def write_text_parts(rows: DataFrame, root: str, group_cols: Sequence[str], max_
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*group_cols, *spread_cols]
     writer = (rows.repartition(tasks, *cols).sortWithinPartitions(*cols).select(*group_cols, "line")
-              .write.mode("overwrite").partitionBy(*group_cols)
+              .write.partitionBy(*group_cols)
               .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.text(root)
+
+
+def save_table(rows: DataFrame, path: str, partition_cols: Sequence[str] = (),
+               key_cols: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as a new parquet table at ``path``; return the table as read back.
+
+    ``key_cols`` cluster the files by key (hash-partitioned, sorted inside
+    each file), so a lookup by key touches few row groups. The write fails
+    rather than replace anything already at ``path``. The returned table has
+    the rows' own schema and column order, partition columns included.
+    """
+    data = rows.repartition(*key_cols).sortWithinPartitions(*key_cols) if key_cols else rows
+    data.write.partitionBy(*partition_cols).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_lines_per_group(rows: DataFrame, root: str, group_col: str, order_col: str) -> None:
+    """Write ``line`` as one text file per value of ``group_col``, lines in ``order_col`` order.
+
+    A group's lines go to one task (a file has one writer), sorted there by
+    ``order_col``; groups are spread over ``spark.sql.shuffle.partitions``
+    tasks.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(tasks, group_col).sortWithinPartitions(group_col, order_col)
+     .select(group_col, "line").write.partitionBy(group_col).text(root))
