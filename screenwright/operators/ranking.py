@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 def rank_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str,
                   bucket_width: int, out_col: str = "rank",
                   group_total_col: str | None = None,
-                  attach: DataFrame | None = None) -> DataFrame:
+                  attach: DataFrame | None = None, attach_how: str = "inner") -> DataFrame:
     """Add ``out_col`` = 1 + number of rows of the group with a smaller ``order_col``.
 
     ``group_total_col``, when given, receives the group's row count.
     ``attach``, when given, is a per-group table (keyed by ``group_cols``)
     joined into the small per-bucket table: only its groups are kept and its
-    columns travel to every row without a second join on the big side.
+    columns travel to every row without a second join on the big side;
+    ``attach_how="left"`` keeps groups it lacks (their columns null).
     """
     g = list(group_cols)
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
@@ -37,7 +38,7 @@ def rank_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str,
         cols.append(F.sum("_n").over(Window.partitionBy(*g)).alias(group_total_col))
     starts = counts.select(*cols)
     if attach is not None:
-        starts = starts.join(attach, g)
+        starts = starts.join(attach, g, attach_how)
     in_bucket = Window.partitionBy(*g, "_bucket").orderBy(order_col)
     return (with_bucket.join(starts, [*g, "_bucket"])
             .withColumn(out_col, (F.col("_start") + F.rank().over(in_bucket)).cast("bigint"))

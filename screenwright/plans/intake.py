@@ -220,3 +220,22 @@ SELECT r.request_id, greatest(coalesce(n.lines, 0) - 2, 0)::BIGINT AS records,
 FROM request_registry r JOIN product_config c USING (business_id, product_id)
 LEFT JOIN n USING (file_path)
 """
+
+QUARANTINED_RECORDS_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+f AS (SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM file_lines),
+cf AS (
+  SELECT f.file_path, c.field_length FROM f JOIN product_config c
+    ON regexp_matches(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$')
+   AND c.business_id = regexp_extract(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1)
+   AND c.product_id = regexp_extract(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2))
+SELECT l.file_path, l.idx::BIGINT AS record_number, len(string_split(l.line, '|'))::INTEGER AS field_count,
+       CASE WHEN l.line = '' THEN 'blank line'
+            ELSE 'expected ' || cf.field_length || ' fields, found ' || len(string_split(l.line, '|')) END AS reason,
+       l.line
+FROM l JOIN cf USING (file_path)
+WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) <> cf.field_length
+"""

@@ -44,3 +44,36 @@ def fuzzy_name_screening(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     records = intake.named_records(t.file_lines, t.request_registry)
     return screening.fuzzy_screen_names(records, t.risk_list)
+
+
+# Reference statements of the results above, in DuckDB SQL over the same tables.
+
+SETTLED_ATTEMPTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM screening_responses)
+SELECT request_id, record_number, count(DISTINCT attempt)::INTEGER AS attempts,
+       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0 THEN 'ok' ELSE 'failed' END AS outcome,
+       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0
+            THEN arg_max(risk_ids, (attempt, responded_at)) FILTER (WHERE error IS NULL) END AS risk_ids,
+       CASE WHEN count(*) FILTER (WHERE error IS NULL) = 0 THEN arg_max(error, (attempt, responded_at)) END AS error,
+       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0
+            THEN arg_max(responded_at, (attempt, responded_at)) FILTER (WHERE error IS NULL)
+            ELSE arg_max(responded_at, (attempt, responded_at)) END AS responded_at
+FROM r GROUP BY request_id, record_number
+"""
+
+CASE_ROUTING_SQL = """
+WITH r AS (SELECT DISTINCT * FROM screening_responses),
+s AS (
+  SELECT request_id, record_number,
+         arg_max(risk_ids, (attempt, responded_at)) FILTER (WHERE error IS NULL) AS risk_ids
+  FROM r GROUP BY request_id, record_number
+  HAVING count(*) FILTER (WHERE error IS NULL) > 0),
+e AS (SELECT request_id, record_number, unnest(risk_ids) AS risk_id FROM s),
+m AS (SELECT e.request_id, e.record_number, max(coalesce(k.risk_score, 0)) AS top
+      FROM e LEFT JOIN risk_list k ON k.risk_id = e.risk_id GROUP BY 1, 2)
+SELECT s.request_id, s.record_number,
+       CASE WHEN coalesce(len(s.risk_ids), 0) >= 1 THEN 'case' ELSE 'cleared' END AS route,
+       coalesce(len(s.risk_ids), 0)::INTEGER AS risk_count,
+       (CASE WHEN coalesce(len(s.risk_ids), 0) >= 1 THEN coalesce(m.top, 0) END)::INTEGER AS max_risk_score
+FROM s LEFT JOIN m USING (request_id, record_number)
+"""

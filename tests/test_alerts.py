@@ -56,27 +56,8 @@ def test_dispositions_follow_the_review_rule(spark, request, scale):
     assert got == want
 
 
-UNIFIED_SQL = """
-SELECT customer_id, count(*) FILTER (WHERE origin = 'customer_case') AS customer_alerts,
-       count(*) FILTER (WHERE origin = 'transaction_monitor') AS transaction_alerts,
-       sum(amount) FILTER (WHERE origin = 'transaction_monitor') AS total_amount,
-       CASE max(CASE risk_rating WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END)
-            WHEN 1 THEN 'low' WHEN 2 THEN 'medium' WHEN 3 THEN 'high' END AS highest_rating,
-       count(request_id) AS linked_records, min(created_at) AS first_alert_at, max(created_at) AS last_alert_at
-FROM alerts GROUP BY customer_id
-"""
-
-FUNNEL_SQL = """
-WITH r AS (SELECT DISTINCT * FROM alert_reviews)
-SELECT a.business_unit, r.level, count(DISTINCT r.alert_id) AS alerts, count(*) AS reviews,
-       count(*) FILTER (WHERE lower(trim(outcome)) = 'positive') AS positive,
-       count(*) FILTER (WHERE lower(trim(outcome)) = 'false') AS false_matches,
-       count(*) FILTER (WHERE lower(trim(outcome)) = 'inquiry') AS inquiries
-FROM r JOIN alerts a USING (alert_id) GROUP BY 1, 2
-"""
-
-
-@pytest.mark.parametrize("job,sql", [(plans.unified_alert_view, UNIFIED_SQL), (plans.escalation_funnel, FUNNEL_SQL)])
+@pytest.mark.parametrize("job,sql", [(plans.unified_alert_view, plans.CUSTOMER_ALERT_SUMMARY_SQL),
+                                     (plans.escalation_funnel, plans.REVIEW_FUNNEL_SQL)])
 def test_matches_reference_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), duck(medium), sql)
 

@@ -16,6 +16,7 @@ CASES = [
     (plans.reconcile_file_footers, plans.FOOTER_RECONCILIATION_SQL),
     (plans.split_file_requests, plans.SPLIT_RECORDS_SQL),
     (plans.plan_export_batches, plans.EXPORT_BATCH_PLAN_SQL),
+    (plans.quarantine_bad_records, plans.QUARANTINED_RECORDS_SQL),
 ]
 
 

@@ -15,22 +15,14 @@ from screenwright.sources.landing import scan_text_lines
 from screenwright.sources.writers import export_csv_batches
 from tests.oracle import assert_same, duck
 
-SETTLE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM screening_responses)
-SELECT request_id, record_number, count(DISTINCT attempt)::INTEGER AS attempts,
-       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0 THEN 'ok' ELSE 'failed' END AS outcome,
-       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0
-            THEN arg_max(risk_ids, (attempt, responded_at)) FILTER (WHERE error IS NULL) END AS risk_ids,
-       CASE WHEN count(*) FILTER (WHERE error IS NULL) = 0 THEN arg_max(error, (attempt, responded_at)) END AS error,
-       CASE WHEN count(*) FILTER (WHERE error IS NULL) > 0
-            THEN arg_max(responded_at, (attempt, responded_at)) FILTER (WHERE error IS NULL)
-            ELSE arg_max(responded_at, (attempt, responded_at)) END AS responded_at
-FROM r GROUP BY request_id, record_number
-"""
+
+def test_case_routing_matches_sql(spark, medium, workdir):
+    routed = plans.open_screening_cases(spark, medium, out=os.path.join(workdir, "cases"))
+    assert_same(routed, duck(medium), plans.CASE_ROUTING_SQL)
 
 
 def test_settle_matches_sql(spark, medium):
-    assert_same(plans.settle_screening_attempts(spark, medium), duck(medium), SETTLE_SQL)
+    assert_same(plans.settle_screening_attempts(spark, medium), duck(medium), plans.SETTLED_ATTEMPTS_SQL)
 
 
 def test_scan_numbers_lines_like_the_files(spark, workdir):
