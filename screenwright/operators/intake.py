@@ -416,6 +416,21 @@ def chunk_records(records: DataFrame, chunk_size: int = 100, bucket_width: int =
             .drop("_rank"))
 
 
+def chunk_calls(chunked: DataFrame) -> DataFrame:
+    """One screening call per chunk: the chunk's records, in record order, as one JSON payload.
+
+    A chunk holds at most the chunk size of records, so gathering one chunk
+    into one row stays bounded however large its request is.
+    """
+    recs = F.array_sort(F.collect_list(F.struct(F.col("record_number").alias("recordNumber"),
+                                                F.col("raw_text").alias("rawText"))))
+    calls = chunked.groupBy("request_id", "chunk_no").agg(F.count(F.lit(1)).cast("bigint").alias("records"),
+                                                          recs.alias("_recs"))
+    payload = F.struct(F.col("request_id").alias("requestId"), F.col("chunk_no").alias("chunkNo"),
+                       F.col("_recs").alias("records"))
+    return calls.select("request_id", "chunk_no", "records", F.to_json(payload).alias("payload"))
+
+
 def stage_part_rows(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame,
                     block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Validated records with the part they are staged in: at most split_size per part."""

@@ -123,11 +123,21 @@ def plan_export_batches(spark: SparkSession, folder: str) -> DataFrame:
     return ops.plan_export_batches(t.file_lines, t.request_registry, t.product_config)
 
 
-def chunk_records_for_screening(spark: SparkSession, folder: str, chunk_size: int = 100) -> DataFrame:
-    """Records of registered files grouped into chunks for a batch screening call."""
+def chunk_records_for_screening(spark: SparkSession, folder: str, chunk_size: int = 100,
+                                out: str | None = None) -> DataFrame:
+    """Records of registered files grouped into chunks, each chunk queued once for a batch screening call.
+
+    Under ``out``: ``chunks`` assigns every record to its chunk (returned);
+    ``outbox`` holds one call per chunk, keyed by (request_id, chunk_no),
+    with the chunk's records as one JSON payload. A provider client reads
+    the outbox and sends each row once; the key makes a re-send detectable.
+    """
     t = Tables(spark, folder)
-    recs = ops.named_records(t.file_lines, t.request_registry).select("request_id", "record_number")
-    return ops.chunk_records(recs, chunk_size).select("request_id", "record_number", "chunk_no", "chunk_size")
+    root = job_output(spark, out, "chunks")
+    recs = ops.named_records(t.file_lines, t.request_registry).select("request_id", "record_number", "raw_text")
+    chunked = save_table(ops.chunk_records(recs, chunk_size), f"{root}/chunks")
+    save_table(ops.chunk_calls(chunked), f"{root}/outbox", key_cols=["request_id", "chunk_no"])
+    return chunked.select("request_id", "record_number", "chunk_no", "chunk_size")
 
 
 def stage_part_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -58,13 +58,21 @@ def test_edge_files(spark):
         ops.reconcile_file_footers(lines, config, strict=True).collect()
 
 
-def test_chunks_are_full_except_last(spark, medium):
-    chunks = plans.chunk_records_for_screening(spark, medium, chunk_size=7)
+def test_chunks_are_full_except_last(spark, medium, workdir):
+    chunks = plans.chunk_records_for_screening(spark, medium, chunk_size=7, out=workdir)
     per = chunks.groupBy("request_id", "chunk_no").agg(F.count("*").alias("n"), F.max("chunk_size").alias("s"))
     last = per.groupBy("request_id").agg(F.max("chunk_no").alias("last"))
     bad = per.join(last, "request_id").where(
         (F.col("n") != F.col("s")) | ((F.col("chunk_no") < F.col("last")) & (F.col("n") != 7)))
     assert bad.count() == 0
+    # One queued call per chunk, carrying exactly the chunk's records.
+    outbox = spark.read.parquet(f"{workdir}/outbox")
+    assert outbox.count() == per.count() == outbox.select("request_id", "chunk_no").distinct().count()
+    sent = outbox.select("request_id", "chunk_no", F.explode(F.from_json(
+        "payload", "struct<records:array<struct<recordNumber:bigint>>>")["records"]).alias("r")) \
+        .select("request_id", "chunk_no", F.col("r")["recordNumber"].alias("record_number"))
+    assigned = chunks.select("request_id", "chunk_no", "record_number")
+    assert sent.exceptAll(assigned).count() == 0 and assigned.exceptAll(sent).count() == 0
 
 
 def test_duplicate_content_is_exact(spark, medium):
