@@ -134,3 +134,18 @@ def test_registry_update_keeps_every_row(spark, medium, workdir):
     registry = _table(spark, medium, "request_registry")
     assert merged.count() == registry.count()
     assert merged.select("id").exceptAll(registry.select(F.col("id").cast("bigint"))).count() == 0
+
+
+def test_batch_export_writes_each_request_once(spark, medium, workdir):
+    from screenwright.plans import streams
+
+    out = os.path.join(workdir, "export")
+    rows = streams.export_completed_requests(spark, medium, out=out)
+    streams.export_completed_requests(spark, medium, out=out)  # a second run exports nothing new
+    log = spark.read.parquet(f"{out}/export_log")
+    requests = rows.select("request_id").distinct()
+    assert log.count() == log.select("request_id").distinct().count() == requests.count()
+    events = spark.read.parquet(f"{out}/status_events")
+    assert events.count() == requests.count()
+    written = spark.read.option("header", "true").csv(f"{out}/outputs")
+    assert written.count() == rows.count()
