@@ -107,3 +107,16 @@ def write_lines_per_group(rows: DataFrame, root: str, group_col: str, order_col:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartition(tasks, group_col).sortWithinPartitions(group_col, order_col)
      .select(group_col, "line").write.partitionBy(group_col).text(root))
+
+
+def write_json_results(screened: DataFrame, root: str, one_file_per_record: bool = False) -> None:
+    """Write screened records as JSON Lines under one folder per request.
+
+    ``screened`` has ``request_id``, ``record_number`` and the record's JSON
+    text in ``line``. ``one_file_per_record`` writes every record as its own
+    small file, the layout a per-record producer leaves for compaction.
+    """
+    if one_file_per_record:
+        write_text_parts(screened, root, ["request_id"], max_records=1, spread_cols=["record_number"])
+    else:
+        write_text_parts(screened, root, ["request_id"], spread_cols=["record_number"])

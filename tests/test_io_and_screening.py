@@ -98,3 +98,19 @@ def test_name_screening_is_exact_and_fuzzy_tolerates_variants(spark):
     assert exact == {1: [1], 2: [], 3: [], 4: [], 5: []}
     fuzzy = {r.record_number: r.hit_ids for r in screening.fuzzy_screen_names(recs, risk).collect()}
     assert fuzzy[1] == [1] and fuzzy[2] == [1] and fuzzy[3] == [2] and fuzzy[5] == []
+
+
+def test_screened_records_flag_hits_like_case_routing(spark, medium):
+    from pyspark.sql import functions as F
+
+    from screenwright.operators.intake import named_records
+
+    t = spark.read.parquet
+    responses, risks = t(f"{medium}/screening_responses.parquet"), t(f"{medium}/risk_list.parquet")
+    records = named_records(t(f"{medium}/file_lines.parquet"), t(f"{medium}/request_registry.parquet"))
+    screened = screening.screened_records(records, responses, risks)
+    routed = screening.open_screening_cases(responses, risks)
+    joined = screened.join(routed, ["request_id", "record_number"])
+    assert joined.count() == screened.count() > 0
+    assert joined.where(F.col("hit") != (F.col("route") == "case")).count() == 0
+    assert joined.where(F.size("risks") != F.col("risk_count")).count() == 0
