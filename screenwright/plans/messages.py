@@ -197,3 +197,59 @@ FROM j WHERE ok
   AND coalesce(length(json_extract_string(txt, '$.productId')), 0) > 0
   AND coalesce(length(json_extract_string(txt, '$.requestId')), 0) > 0
 """
+
+# The kept copy of each routable screened record and the time it was first read.
+_KEPT_RECORDS_SQL = """
+  SELECT rid, rno, arg_max(txt, ("timestamp", "partition", "offset")) AS txt, min("timestamp") AS first_ts
+  FROM (""" + _SCREENED_COPIES_SQL + """)
+  WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
+  GROUP BY rid, rno
+"""
+
+# Hits of kept records whose matchableItemId is ASCII digits, read as an integer risk id.
+_HIT_IDS_SQL = """
+  SELECT rid, rno, business_id, TRY_CAST(item AS INTEGER) AS risk_id
+  FROM (SELECT rid, rno, json_extract_string(txt, '$.businessId') AS business_id,
+               json_extract_string(unnest(CAST(json_extract(txt, '$.hits') AS JSON[])), '$.matchableItemId') AS item
+        FROM (""" + _KEPT_RECORDS_SQL + """)
+        WHERE json_type(json_extract(txt, '$.hits')) = 'ARRAY')
+  WHERE regexp_matches(item, '^[0-9]+$') AND TRY_CAST(item AS INTEGER) IS NOT NULL
+"""
+
+DAILY_VOLUME_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+n AS (SELECT *, CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+                     THEN json_array_length(json_extract(txt, '$.hits')) ELSE 0 END AS h FROM k)
+SELECT json_extract_string(txt, '$.businessId') AS business_id, json_extract_string(txt, '$.productId') AS product_id,
+       CAST(first_ts AS DATE) AS day, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE h > 0)::BIGINT AS records_with_hits, sum(h)::BIGINT AS hits,
+       (count(*) FILTER (WHERE h > 0))::DOUBLE / count(*) AS hit_rate
+FROM n GROUP BY 1, 2, 3
+"""
+
+COUNTRY_HIT_RATE_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+n AS (SELECT *, CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+                     THEN json_array_length(json_extract(txt, '$.hits')) ELSE 0 END AS h FROM k)
+SELECT trim(json_extract_string(txt, '$.fileRequest."10"')) AS country, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE h > 0)::BIGINT AS records_with_hits,
+       (count(*) FILTER (WHERE h > 0))::DOUBLE / count(*) AS hit_rate
+FROM n GROUP BY 1
+"""
+
+RISK_HIT_COUNTS_SQL = """
+WITH i AS (""" + _HIT_IDS_SQL + """),
+a AS (SELECT risk_id, count(DISTINCT (rid, rno)) AS records, count(*) AS hits FROM i GROUP BY risk_id)
+SELECT coalesce(r.risk_id, a.risk_id)::INTEGER AS risk_id, r.risk_id IS NOT NULL AS known, r.name,
+       r.risk_score::INTEGER AS risk_score, coalesce(a.records, 0)::BIGINT AS records,
+       coalesce(a.hits, 0)::BIGINT AS hits
+FROM risk_list r FULL OUTER JOIN a ON a.risk_id = r.risk_id
+"""
+
+TOP_MATCHED_RISKS_SQL = """
+WITH i AS (""" + _HIT_IDS_SQL + """),
+p AS (SELECT business_id, risk_id, count(DISTINCT (rid, rno)) AS records
+      FROM i WHERE risk_id IN (SELECT risk_id FROM risk_list) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY records DESC, risk_id) AS rk FROM p)
+SELECT business_id, rk::INTEGER AS rank, risk_id::INTEGER AS risk_id, records::BIGINT AS records FROM r WHERE rk <= 5
+"""

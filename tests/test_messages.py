@@ -15,6 +15,10 @@ CASES = [
     (plans.request_progress, plans.REQUEST_PROGRESS_SQL),
     (plans.redelivery_report, plans.REDELIVERY_COUNTS_SQL),
     (plans.decode_status_messages, plans.STATUS_EVENTS_SQL),
+    (plans.daily_screening_volume, plans.DAILY_VOLUME_SQL),
+    (plans.hit_rate_by_country, plans.COUNTRY_HIT_RATE_SQL),
+    (plans.risk_hit_counts, plans.RISK_HIT_COUNTS_SQL),
+    (plans.top_matched_risks, plans.TOP_MATCHED_RISKS_SQL),
 ]
 
 
