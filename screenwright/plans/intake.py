@@ -249,3 +249,57 @@ SELECT l.file_path, l.idx::BIGINT AS record_number, len(string_split(l.line, '|'
 FROM l JOIN cf USING (file_path)
 WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) <> cf.field_length
 """
+
+PRODUCT_CONFIG_LOOKUP_SQL = """
+WITH n AS (SELECT DISTINCT regexp_extract(file_path, '([^/]*)$', 1) AS name FROM file_lines),
+p AS (SELECT DISTINCT regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) AS business_id,
+             regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) AS product_id
+      FROM n WHERE regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$'))
+SELECT p.business_id, p.product_id, c.business_id IS NOT NULL AS found, c.split_size::INTEGER AS split_size,
+       c.field_length::INTEGER AS field_length, c.configuration_split_size::INTEGER AS configuration_split_size
+FROM p LEFT JOIN product_config c ON c.business_id = p.business_id AND c.product_id = p.product_id
+"""
+
+INTAKE_VOLUME_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+f AS (SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name, greatest(max(n) - 2, 0) AS counted
+      FROM l GROUP BY file_path),
+g AS (SELECT file_path, counted, regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) AS b,
+             regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) AS p
+      FROM f WHERE regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$')),
+v AS (SELECT l.file_path, count(*) FILTER (WHERE len(string_split(l.line, '|')) = c.field_length) AS ok
+      FROM l JOIN g USING (file_path) JOIN product_config c ON c.business_id = g.b AND c.product_id = g.p
+      WHERE l.idx BETWEEN 1 AND g.counted GROUP BY l.file_path),
+per_file AS (
+  SELECT g.b, g.p, g.counted, c.field_length,
+         CASE WHEN c.field_length IS NOT NULL THEN g.counted - coalesce(v.ok, 0) END AS rejected
+  FROM g LEFT JOIN product_config c ON c.business_id = g.b AND c.product_id = g.p
+  LEFT JOIN v USING (file_path))
+SELECT b AS business_id, p AS product_id, count(*)::BIGINT AS files, sum(counted)::BIGINT AS records,
+       (CASE WHEN max(field_length) IS NOT NULL THEN sum(rejected) END)::BIGINT AS rejected,
+       max(counted)::BIGINT AS largest_file_records,
+       CASE WHEN sum(counted) <> 0 THEN max(counted)::DOUBLE / sum(counted) END AS largest_share
+FROM per_file GROUP BY 1, 2
+"""
+
+FILE_HEADERS_SQL = """
+WITH d AS (SELECT DISTINCT file_path, byte_offset, line FROM file_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY byte_offset) AS rn FROM d),
+h AS (SELECT file_path, max(line) FILTER (WHERE rn = 1) AS header, max(line) FILTER (WHERE rn = 2) AS first_record
+      FROM r WHERE rn <= 2 GROUP BY file_path),
+x AS (SELECT *, string_split(header, ',') AS items, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM h),
+y AS (SELECT file_path, header, first_record,
+             CASE WHEN items[1] = 'BusinessName' THEN items[2] END AS header_business,
+             CASE WHEN items[3] = 'ProductName' THEN items[4] END AS header_product,
+             CASE WHEN regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$')
+                  THEN regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) END AS name_business,
+             CASE WHEN regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$')
+                  THEN regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) END AS name_product
+      FROM x)
+SELECT file_path, header, header_business, header_product, name_business, name_product,
+       coalesce(header_business = name_business AND header_product = name_product, false) AS agrees, first_record
+FROM y
+"""

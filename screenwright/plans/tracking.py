@@ -116,3 +116,13 @@ def stuck_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Registered requests that cannot or did not complete, with the reason."""
     t = Tables(spark, folder)
     return status.stuck_requests(t.request_registry, t.product_config, t.file_lines, t.record_messages)
+
+
+# Reference statements of the results above, in DuckDB SQL over the same tables.
+
+REQUEST_STATUS_LOOKUP_SQL = """
+WITH i AS (SELECT DISTINCT TRY(decode(key)) AS request_id FROM status_messages WHERE key IS NOT NULL)
+SELECT i.request_id, r.request_id IS NOT NULL AS found, r.business_id, r.product_id, r.file_path, r.status,
+       r.current_step
+FROM i LEFT JOIN request_registry r ON r.request_id = i.request_id
+"""

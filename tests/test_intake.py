@@ -17,6 +17,9 @@ CASES = [
     (plans.split_file_requests, plans.SPLIT_RECORDS_SQL),
     (plans.plan_export_batches, plans.EXPORT_BATCH_PLAN_SQL),
     (plans.quarantine_bad_records, plans.QUARANTINED_RECORDS_SQL),
+    (plans.lookup_product_config, plans.PRODUCT_CONFIG_LOOKUP_SQL),
+    (plans.intake_volume_by_product, plans.INTAKE_VOLUME_SQL),
+    (plans.inspect_file_headers, plans.FILE_HEADERS_SQL),
 ]
 
 
