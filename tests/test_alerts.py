@@ -57,9 +57,13 @@ def test_dispositions_follow_the_review_rule(spark, request, scale):
 
 
 @pytest.mark.parametrize("job,sql", [(plans.unified_alert_view, plans.CUSTOMER_ALERT_SUMMARY_SQL),
-                                     (plans.escalation_funnel, plans.REVIEW_FUNNEL_SQL)])
-def test_matches_reference_sql(spark, medium, job, sql):
-    assert_same(job(spark, medium), duck(medium), sql)
+                                     (plans.escalation_funnel, plans.REVIEW_FUNNEL_SQL),
+                                     (plans.reviewer_workload, plans.REVIEWER_WORKLOAD_SQL),
+                                     (plans.review_rule_violations, plans.REVIEW_RULE_VIOLATIONS_SQL)])
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_matches_reference_sql(spark, request, scale, job, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same(job(spark, folder), duck(folder), sql)
 
 
 def test_facets_add_up(spark, medium):
