@@ -253,3 +253,12 @@ p AS (SELECT business_id, risk_id, count(DISTINCT (rid, rno)) AS records
 r AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY records DESC, risk_id) AS rk FROM p)
 SELECT business_id, rk::INTEGER AS rank, risk_id::INTEGER AS risk_id, records::BIGINT AS records FROM r WHERE rk <= 5
 """
+
+ROUTABLE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT ON ("partition", "offset") * FROM record_messages),
+h AS (SELECT "partition", "offset", TRY(decode(list_filter(headers, lambda x: x.key = 'requestId')[1].value)) AS rid,
+             TRY(decode("key")) AS message_key
+      FROM d)
+SELECT "partition", "offset", rid AS request_id, message_key FROM h
+WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default'
+"""

@@ -126,3 +126,14 @@ SELECT i.request_id, r.request_id IS NOT NULL AS found, r.business_id, r.product
        r.current_step
 FROM i LEFT JOIN request_registry r ON r.request_id = i.request_id
 """
+
+NEW_FILE_EVENTS_SQL = """
+WITH e AS (SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM landing_events
+           WHERE event_type = 'ENTRY_CREATE'),
+f AS (SELECT DISTINCT regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) AS business_id,
+             regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) AS product_id, file_path
+      FROM e WHERE regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$'))
+SELECT business_id, product_id, file_path FROM f
+WHERE NOT EXISTS (SELECT 1 FROM request_registry r
+                  WHERE r.business_id = f.business_id AND r.product_id = f.product_id AND r.file_path = f.file_path)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (plans.hit_rate_by_country, plans.COUNTRY_HIT_RATE_SQL),
     (plans.risk_hit_counts, plans.RISK_HIT_COUNTS_SQL),
     (plans.top_matched_risks, plans.TOP_MATCHED_RISKS_SQL),
+    (plans.filter_routable_messages, plans.ROUTABLE_MESSAGES_SQL),
 ]
 
 

@@ -12,3 +12,9 @@ from tests.oracle import assert_same, duck
 def test_status_lookup_matches_reference_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_same(plans.lookup_request_status(spark, folder), duck(folder), plans.REQUEST_STATUS_LOOKUP_SQL)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_admission_matches_reference_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(plans.admit_new_files(spark, folder), duck(folder), plans.NEW_FILE_EVENTS_SQL)
