@@ -303,3 +303,44 @@ SELECT file_path, header, header_business, header_product, name_business, name_p
        coalesce(header_business = name_business AND header_product = name_product, false) AS agrees, first_record
 FROM y
 """
+
+RECORD_PREVIEW_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+f AS (SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM file_lines),
+cf AS (
+  SELECT f.file_path, c.field_length FROM f JOIN product_config c
+    ON regexp_matches(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$')
+   AND c.business_id = regexp_extract(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1)
+   AND c.product_id = regexp_extract(f.name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2)),
+v AS (SELECT l.file_path, l.idx AS record_number, string_split(l.line, '|') AS fields
+      FROM l JOIN cf USING (file_path)
+      WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = cf.field_length),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY record_number) AS k FROM v)
+SELECT file_path, record_number::BIGINT AS record_number, fields FROM r WHERE k <= 5
+"""
+
+REPEAT_SUBJECTS_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+s AS (SELECT file_path, trim(string_split(line, '|')[6]) AS ssn FROM l
+      WHERE idx BETWEEN 1 AND n - 2 AND len(string_split(line, '|')) >= 6)
+SELECT ssn, count(DISTINCT file_path)::BIGINT AS files, count(*)::BIGINT AS records, min(file_path) AS first_path
+FROM s WHERE ssn <> '' GROUP BY ssn HAVING count(DISTINCT file_path) >= 2
+"""
+
+LOOKUP_SNAPSHOT_SQL = """
+SELECT r.request_id, map_from_entries(list_filter([
+         struct_pack(k := 'business_id', v := r.business_id), struct_pack(k := 'product_id', v := r.product_id),
+         struct_pack(k := 'file_path', v := r.file_path), struct_pack(k := 'status', v := r.status),
+         struct_pack(k := 'current_step', v := r.current_step),
+         struct_pack(k := 'split_size', v := c.split_size::VARCHAR),
+         struct_pack(k := 'field_length', v := c.field_length::VARCHAR),
+         struct_pack(k := 'configuration_split_size', v := c.configuration_split_size::VARCHAR)],
+       lambda e: e.v IS NOT NULL)) AS lookup
+FROM request_registry r LEFT JOIN product_config c ON c.business_id = r.business_id AND c.product_id = r.product_id
+"""

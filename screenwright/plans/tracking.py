@@ -137,3 +137,30 @@ SELECT business_id, product_id, file_path FROM f
 WHERE NOT EXISTS (SELECT 1 FROM request_registry r
                   WHERE r.business_id = f.business_id AND r.product_id = f.product_id AND r.file_path = f.file_path)
 """
+
+LANDED_FILES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM landing_events
+           WHERE observed_at <= (SELECT max(observed_at) FROM landing_events)),
+p AS (
+  SELECT file_path,
+         arg_max(event_type = 'ENTRY_DELETE', (observed_at, (event_type = 'ENTRY_DELETE')::INTEGER)) AS deleted_last,
+         arg_max(struct_pack(m := modified_at, s := size_bytes), (observed_at, modified_at, size_bytes))
+           FILTER (WHERE event_type <> 'ENTRY_DELETE') AS latest
+  FROM e GROUP BY file_path),
+n AS (SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS file_name FROM p WHERE NOT deleted_last)
+SELECT file_path, file_name, latest.m AS modified_at, latest.s AS size_bytes FROM n
+WHERE suffix(file_name, '.txt') AND NOT starts_with(file_name, '_') AND NOT starts_with(file_name, '.')
+"""
+
+SETTLED_FILES_SQL = """
+WITH e AS (SELECT * FROM landing_events WHERE observed_at <= (SELECT max(observed_at) FROM landing_events)),
+p AS (
+  SELECT file_path,
+         arg_max(event_type = 'ENTRY_DELETE', (observed_at, (event_type = 'ENTRY_DELETE')::INTEGER)) AS deleted_last,
+         max(modified_at) FILTER (WHERE event_type <> 'ENTRY_DELETE') AS last_modified,
+         arg_max(size_bytes, (modified_at, size_bytes))
+           FILTER (WHERE event_type <> 'ENTRY_DELETE' AND modified_at IS NOT NULL) AS last_size
+  FROM e GROUP BY file_path)
+SELECT file_path, last_modified, last_size FROM p
+WHERE NOT deleted_last AND last_modified <= (SELECT max(observed_at) FROM landing_events) - INTERVAL 60 SECOND
+"""

@@ -20,6 +20,9 @@ CASES = [
     (plans.lookup_product_config, plans.PRODUCT_CONFIG_LOOKUP_SQL),
     (plans.intake_volume_by_product, plans.INTAKE_VOLUME_SQL),
     (plans.inspect_file_headers, plans.FILE_HEADERS_SQL),
+    (plans.preview_records, plans.RECORD_PREVIEW_SQL),
+    (plans.repeat_subjects_across_files, plans.REPEAT_SUBJECTS_SQL),
+    (plans.build_lookup_snapshot, plans.LOOKUP_SNAPSHOT_SQL),
 ]
 
 

@@ -18,3 +18,11 @@ def test_status_lookup_matches_reference_sql(spark, request, scale):
 def test_admission_matches_reference_sql(spark, request, scale):
     folder = request.getfixturevalue(scale)
     assert_same(plans.admit_new_files(spark, folder), duck(folder), plans.NEW_FILE_EVENTS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(plans.discover_landed_files, plans.LANDED_FILES_SQL),
+                                     (plans.filter_settled_files, plans.SETTLED_FILES_SQL)])
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_landing_folder_matches_reference_sql(spark, request, scale, job, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same(job(spark, folder), duck(folder), sql)
