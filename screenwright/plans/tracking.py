@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenwright.operators import landing, status
+from screenwright.plans import intake as intake_plans
+from screenwright.plans import messages as message_plans
 from screenwright.session import job_output
 from screenwright.sources.messages import write_messages
 from screenwright.sources.tables import Tables
@@ -164,3 +166,42 @@ p AS (
 SELECT file_path, last_modified, last_size FROM p
 WHERE NOT deleted_last AND last_modified <= (SELECT max(observed_at) FROM landing_events) - INTERVAL 60 SECOND
 """
+
+NEW_REQUESTS_SQL = """
+WITH e AS (SELECT * FROM landing_events WHERE observed_at <= (SELECT max(observed_at) FROM landing_events)),
+p AS (SELECT file_path,
+             arg_max(event_type = 'ENTRY_DELETE', (observed_at, (event_type = 'ENTRY_DELETE')::INTEGER)) AS deleted_last,
+             max(modified_at) FILTER (WHERE event_type <> 'ENTRY_DELETE') AS modified_at
+      FROM e GROUP BY file_path),
+n AS (SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM p
+      WHERE NOT deleted_last AND modified_at <= (SELECT max(observed_at) FROM landing_events) - INTERVAL 60 SECOND),
+m AS (SELECT *, regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 1) AS business_id,
+             regexp_extract(name, '^([^_]*)_([^_]*)_(.*)[.]txt$', 2) AS product_id
+      FROM n WHERE regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$')),
+c AS (SELECT DISTINCT business_id, product_id FROM product_config)
+SELECT md5(m.name) AS request_id, m.business_id, m.product_id, m.file_path, m.modified_at,
+       CASE WHEN c.business_id IS NOT NULL THEN 'INITIALIZED' ELSE 'REJECTED' END AS status,
+       CASE WHEN c.business_id IS NULL THEN 'unknown product' END AS reason
+FROM m LEFT JOIN c ON c.business_id = m.business_id AND c.product_id = m.product_id
+WHERE m.file_path NOT IN (SELECT file_path FROM request_registry WHERE file_path IS NOT NULL)
+"""
+
+STUCK_REQUESTS_SQL = """
+WITH rec AS (""" + intake_plans.FOOTER_RECONCILIATION_SQL + """),
+prog AS (""" + message_plans.REQUEST_PROGRESS_SQL + """),
+c AS (SELECT DISTINCT business_id, product_id FROM product_config),
+x AS (SELECT r.request_id, r.file_path, c.business_id IS NOT NULL AS configured, rec.file_path IS NOT NULL AS has_lines,
+             coalesce(rec.counted, 0) AS counted, rec.declared, rec.valid_records, coalesce(prog.processed, 0) AS processed
+      FROM request_registry r
+      LEFT JOIN c ON c.business_id = r.business_id AND c.product_id = r.product_id
+      LEFT JOIN rec ON rec.file_path = r.file_path
+      LEFT JOIN prog ON prog.request_id = r.request_id),
+y AS (SELECT *, CASE WHEN NOT configured THEN 'unknown product' WHEN NOT has_lines THEN 'no lines'
+                     WHEN declared IS NULL THEN 'footer unreadable' WHEN counted > 0 AND processed = 0 THEN 'not screened'
+                     WHEN valid_records < counted THEN 'rejected records'
+                     WHEN processed < valid_records THEN 'partly screened' END AS reason
+      FROM x)
+SELECT request_id, file_path, reason, counted::BIGINT AS counted, valid_records::BIGINT AS valid_records,
+       processed::BIGINT AS processed
+FROM y WHERE reason IS NOT NULL
+"""
