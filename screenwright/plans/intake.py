@@ -344,3 +344,20 @@ SELECT r.request_id, map_from_entries(list_filter([
        lambda e: e.v IS NOT NULL)) AS lookup
 FROM request_registry r LEFT JOIN product_config c ON c.business_id = r.business_id AND c.product_id = r.product_id
 """
+
+SCREENING_CHUNKS_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+rec AS (SELECT r.request_id, l.idx AS record_number FROM request_registry r JOIN l ON l.file_path = r.file_path
+        WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = 13),
+c AS (SELECT *, (rank() OVER (PARTITION BY request_id ORDER BY record_number) - 1) // 100 AS chunk_no FROM rec)
+SELECT request_id, record_number::BIGINT AS record_number, chunk_no::BIGINT AS chunk_no,
+       (count(*) OVER (PARTITION BY request_id, chunk_no))::BIGINT AS chunk_size
+FROM c
+"""
+
+STAGED_RECORDS_SQL = """
+SELECT request_id, record_number, raw_text FROM (""" + SPLIT_RECORDS_SQL + """)
+"""

@@ -136,7 +136,7 @@ def frame_records_as_files(spark: SparkSession, folder: str, out: str | None = N
 # Reference statements of the results above, in DuckDB SQL over the same tables.
 
 # Values that are not JSON objects are nulled before any JSON function sees them.
-_SCREENED_COPIES_SQL = """
+SCREENED_COPIES_SQL = """
   SELECT *, json_extract_string(txt, '$.requestId') AS rid,
          TRY_CAST(json_extract(txt, '$.recordNumber') AS BIGINT) AS rno
   FROM (SELECT * REPLACE (CASE WHEN ok THEN txt END AS txt)
@@ -147,7 +147,7 @@ _SCREENED_COPIES_SQL = """
 """
 
 REQUEST_PROGRESS_SQL = """
-WITH c AS (""" + _SCREENED_COPIES_SQL + """),
+WITH c AS (""" + SCREENED_COPIES_SQL + """),
 s AS (SELECT rid, count(DISTINCT rno) AS processed, max(TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT)) AS total
       FROM c WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
       GROUP BY rid)
@@ -158,7 +158,7 @@ FROM request_registry r LEFT JOIN s ON s.rid = r.request_id
 """
 
 REDELIVERY_COUNTS_SQL = """
-WITH c AS (""" + _SCREENED_COPIES_SQL + """)
+WITH c AS (""" + SCREENED_COPIES_SQL + """)
 SELECT rid AS request_id, count(*)::BIGINT AS messages,
        count(DISTINCT (topic, "partition", "offset"))::BIGINT AS distinct_messages,
        (count(*) - count(DISTINCT (topic, "partition", "offset")))::BIGINT AS replayed_reads,
@@ -169,7 +169,7 @@ FROM c WHERE rid IS NOT NULL AND rno IS NOT NULL GROUP BY rid
 """
 
 RESULT_ROW_COUNT_SQL = """
-WITH c AS (""" + _SCREENED_COPIES_SQL + """),
+WITH c AS (""" + SCREENED_COPIES_SQL + """),
 k AS (SELECT rid, rno, arg_max(txt, ("timestamp", "partition", "offset")) AS txt
       FROM c WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
       GROUP BY rid, rno)
@@ -201,7 +201,7 @@ FROM j WHERE ok
 # The kept copy of each routable screened record and the time it was first read.
 _KEPT_RECORDS_SQL = """
   SELECT rid, rno, arg_max(txt, ("timestamp", "partition", "offset")) AS txt, min("timestamp") AS first_ts
-  FROM (""" + _SCREENED_COPIES_SQL + """)
+  FROM (""" + SCREENED_COPIES_SQL + """)
   WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL
   GROUP BY rid, rno
 """

@@ -77,3 +77,14 @@ SELECT s.request_id, s.record_number,
        (CASE WHEN coalesce(len(s.risk_ids), 0) >= 1 THEN coalesce(m.top, 0) END)::INTEGER AS max_risk_score
 FROM s LEFT JOIN m USING (request_id, record_number)
 """
+
+RISK_DETAILS_SQL = """
+WITH s AS (""" + SETTLED_ATTEMPTS_SQL + """),
+e AS (SELECT request_id, record_number, unnest(risk_ids) AS risk_id,
+             unnest(generate_series(0, len(risk_ids) - 1)) AS position
+      FROM s WHERE outcome = 'ok' AND len(risk_ids) > 0)
+SELECT e.request_id, e.record_number, e.position::INTEGER AS position, e.risk_id::INTEGER AS risk_id,
+       k.risk_id IS NOT NULL AS known, k.name, k.nationality, k.reason,
+       (CASE WHEN k.risk_id IS NULL THEN 0 ELSE k.risk_score END)::INTEGER AS risk_score
+FROM e LEFT JOIN risk_list k ON k.risk_id = e.risk_id
+"""

@@ -205,3 +205,55 @@ SELECT request_id, file_path, reason, counted::BIGINT AS counted, valid_records:
        processed::BIGINT AS processed
 FROM y WHERE reason IS NOT NULL
 """
+
+STATUS_FOLD_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM status_messages),
+j0 AS (SELECT *, TRY(decode(value)) AS txt FROM d),
+j AS (SELECT * FROM (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT'
+                                    ELSE false END AS ok FROM j0) WHERE ok),
+ev AS (SELECT json_extract_string(txt, '$.requestId') AS request_id,
+              CASE lower(json_extract_string(txt, '$.source')) WHEN 'readandsplitfilerequest' THEN 0
+                   WHEN 'sparkoutputfilewriter' THEN 2 ELSE 1 END AS stage,
+              TRY_CAST(json_extract(txt, '$.totalRecordsProcessed') AS BIGINT) AS processed,
+              TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT) AS total_records,
+              json_extract_string(txt, '$.source') AS source, "timestamp", "partition", "offset"
+       FROM j WHERE json_extract_string(txt, '$.requestId') IS NOT NULL),
+last AS (SELECT request_id,
+                arg_max(struct_pack(stage := stage, processed := processed, total_records := total_records,
+                                    source := source),
+                        (stage, coalesce(processed, -9223372036854775808), "timestamp", "partition", "offset")) AS e
+         FROM ev GROUP BY request_id)
+SELECT l.request_id, r.business_id, r.product_id,
+       CASE WHEN e.stage = 2 THEN 'COMPLETED' WHEN e.stage = 0 AND e.total_records = 0 THEN 'COMPLETED'
+            ELSE 'IN_PROGRESS' END AS status,
+       CASE WHEN e.stage = 2 THEN 'BATCHFILE GENERATED - ' || concat_ws('/', 'outputs', r.business_id, r.product_id, l.request_id)
+            WHEN e.stage = 0 AND e.total_records = 0 THEN NULL
+            WHEN e.stage = 1 AND coalesce(e.processed = e.total_records, false) THEN 'SparkOutputFileWriter - INITIALIZED'
+            WHEN e.stage = 1 THEN coalesce(e.source, 'null') || ' - ' || coalesce(CAST(e.processed AS VARCHAR), 'null')
+                                  || '/' || coalesce(CAST(e.total_records AS VARCHAR), 'null')
+            ELSE e.source END AS current_step,
+       e.processed AS processed, e.total_records AS total_records,
+       coalesce(e.stage = 1 AND e.processed = e.total_records, false) AS export_due
+FROM last l JOIN request_registry r ON r.request_id = l.request_id
+"""
+
+REGISTRY_MERGE_SQL = """
+WITH f AS (""" + STATUS_FOLD_SQL + """)
+SELECT r.id::BIGINT AS id, r.business_id, r.product_id, r.file_path, r.request_id,
+       CASE WHEN f.request_id IS NOT NULL THEN f.status ELSE r.status END AS status,
+       CASE WHEN f.request_id IS NOT NULL THEN f.current_step ELSE r.current_step END AS current_step
+FROM request_registry r LEFT JOIN f ON f.request_id = r.request_id
+"""
+
+REQUEST_TURNAROUND_SQL = """
+WITH st AS (""" + message_plans.STATUS_EVENTS_SQL + """),
+sp AS (SELECT request_id, min("timestamp") FILTER (WHERE stage = 0) AS split_at,
+              min("timestamp") FILTER (WHERE stage = 2) AS exported_at
+       FROM st GROUP BY request_id),
+la AS (SELECT file_path, max(modified_at) AS landed_at FROM landing_events GROUP BY file_path),
+ls AS (SELECT rid, max("timestamp") AS last_screened_at FROM (""" + message_plans.SCREENED_COPIES_SQL + """) GROUP BY rid)
+SELECT r.request_id, la.landed_at, sp.split_at, ls.last_screened_at, sp.exported_at,
+       (epoch_us(sp.exported_at) - epoch_us(la.landed_at)) / 60000000.0 AS minutes_to_export
+FROM request_registry r LEFT JOIN la ON la.file_path = r.file_path
+LEFT JOIN sp ON sp.request_id = r.request_id LEFT JOIN ls ON ls.rid = r.request_id
+"""

@@ -23,6 +23,8 @@ CASES = [
     (plans.preview_records, plans.RECORD_PREVIEW_SQL),
     (plans.repeat_subjects_across_files, plans.REPEAT_SUBJECTS_SQL),
     (plans.build_lookup_snapshot, plans.LOOKUP_SNAPSHOT_SQL),
+    (plans.chunk_records_for_screening, plans.SCREENING_CHUNKS_SQL),
+    (plans.stage_part_files, plans.STAGED_RECORDS_SQL),
 ]
 
 

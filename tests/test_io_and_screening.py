@@ -21,6 +21,10 @@ def test_case_routing_matches_sql(spark, medium, workdir):
     assert_same(routed, duck(medium), plans.CASE_ROUTING_SQL)
 
 
+def test_risk_details_match_sql(spark, medium):
+    assert_same(plans.resolve_risk_details(spark, medium), duck(medium), plans.RISK_DETAILS_SQL)
+
+
 def test_settle_matches_sql(spark, medium):
     assert_same(plans.settle_screening_attempts(spark, medium), duck(medium), plans.SETTLED_ATTEMPTS_SQL)
 

@@ -22,7 +22,9 @@ def test_admission_matches_reference_sql(spark, request, scale):
 
 @pytest.mark.parametrize("job,sql", [(plans.discover_landed_files, plans.LANDED_FILES_SQL),
                                      (plans.filter_settled_files, plans.SETTLED_FILES_SQL),
-                                     (plans.stuck_requests, plans.STUCK_REQUESTS_SQL)])
+                                     (plans.stuck_requests, plans.STUCK_REQUESTS_SQL),
+                                     (plans.apply_status_events, plans.STATUS_FOLD_SQL),
+                                     (plans.request_turnaround, plans.REQUEST_TURNAROUND_SQL)])
 @pytest.mark.parametrize("scale", ["medium", "odd"])
 def test_landing_folder_matches_reference_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
@@ -34,3 +36,10 @@ def test_registration_matches_reference_sql(spark, request, scale, workdir):
     folder = request.getfixturevalue(scale)
     rows = plans.register_landed_files(spark, folder, out=workdir)
     assert_same(rows, duck(folder), plans.NEW_REQUESTS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_registry_merge_matches_reference_sql(spark, request, scale, workdir):
+    folder = request.getfixturevalue(scale)
+    merged = plans.update_request_registry(spark, folder, out=workdir)
+    assert_same(merged, duck(folder), plans.REGISTRY_MERGE_SQL)
