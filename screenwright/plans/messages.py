@@ -262,3 +262,13 @@ h AS (SELECT "partition", "offset", TRY(decode(list_filter(headers, lambda x: x.
 SELECT "partition", "offset", rid AS request_id, message_key FROM h
 WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default'
 """
+
+PROGRESS_EVENTS_SQL = """
+WITH c AS (""" + SCREENED_COPIES_SQL + """),
+k AS (SELECT json_extract_string(txt, '$.businessId') AS b, json_extract_string(txt, '$.productId') AS p, rid,
+             TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT) AS t, rno
+      FROM c WHERE rid IS NOT NULL AND regexp_matches(rid, '\\S') AND lower(rid) <> 'default' AND rno IS NOT NULL)
+SELECT b AS business_id, p AS product_id, rid AS request_id, t AS total_records,
+       count(DISTINCT rno)::BIGINT AS processed, 'SparkStreamingStateNotifier' AS source
+FROM k WHERE length(b) > 0 AND length(p) > 0 AND length(rid) > 0 GROUP BY 1, 2, 3, 4
+"""

@@ -257,3 +257,45 @@ SELECT r.request_id, la.landed_at, sp.split_at, ls.last_screened_at, sp.exported
 FROM request_registry r LEFT JOIN la ON la.file_path = r.file_path
 LEFT JOIN sp ON sp.request_id = r.request_id LEFT JOIN ls ON ls.rid = r.request_id
 """
+
+LANDING_ANOMALIES_SQL = """
+WITH e AS (SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM landing_events),
+f AS (SELECT file_path, any_value(name) AS name, count(DISTINCT size_bytes) >= 2 AS grew,
+             bool_or(event_type = 'ENTRY_DELETE') AS deleted,
+             arg_max(size_bytes, (observed_at, modified_at, size_bytes)) FILTER (WHERE event_type <> 'ENTRY_DELETE')
+               AS last_size
+      FROM e GROUP BY file_path),
+rep AS (SELECT DISTINCT file_path FROM (
+          SELECT file_path, event_type, modified_at, size_bytes, observed_at, count(*) AS n
+          FROM landing_events GROUP BY ALL) WHERE n >= 2),
+g AS (SELECT *, starts_with(name, '_') OR starts_with(name, '.') OR suffix(name, '.part') AS hidden FROM f)
+SELECT file_path, 'grew_after_create' AS anomaly FROM g WHERE grew
+UNION ALL SELECT file_path, 'deleted' FROM g WHERE deleted
+UNION ALL SELECT file_path, 'repeated_event' FROM rep
+UNION ALL SELECT file_path, 'hidden_or_partial' FROM g WHERE hidden
+UNION ALL SELECT file_path, 'empty' FROM g WHERE last_size = 0
+UNION ALL SELECT file_path, 'bad_name' FROM g WHERE NOT hidden AND NOT regexp_matches(name, '^([^_]*)_([^_]*)_(.*)[.]txt$')
+"""
+
+STATUS_SEQUENCE_ANOMALIES_SQL = """
+WITH st AS (""" + message_plans.STATUS_EVENTS_SQL + """),
+o AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY "timestamp", "partition", "offset") AS seq FROM st),
+fx AS (SELECT request_id, min(seq) FILTER (WHERE stage = 2) AS first_export FROM o GROUP BY request_id),
+dec AS (SELECT *, max(processed) OVER (PARTITION BY request_id ORDER BY seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+        FROM o WHERE stage = 1)
+SELECT request_id, 'export_repeated' AS anomaly FROM o GROUP BY request_id HAVING count(*) FILTER (WHERE stage = 2) >= 2
+UNION ALL
+SELECT DISTINCT o.request_id, 'progress_after_export' FROM o JOIN fx ON fx.request_id = o.request_id
+WHERE o.stage = 1 AND o.seq > fx.first_export
+UNION ALL
+SELECT DISTINCT request_id, 'progress_decreased' FROM dec WHERE processed < prev_max
+UNION ALL
+SELECT DISTINCT s0.request_id, 'totals_differ' FROM o s0 JOIN o s1
+  ON s0.request_id = s1.request_id AND s0.stage = 0 AND s1.stage = 1
+WHERE s0.total_records <> s1.total_records
+UNION ALL
+SELECT DISTINCT request_id, 'source_case' FROM o
+WHERE lower(source) IN ('readandsplitfilerequest', 'sparkstreamingstatenotifier', 'sparkoutputfilewriter')
+  AND source NOT IN ('ReadAndSplitFileRequest', 'SparkStreamingStateNotifier', 'SparkOutputFileWriter')
+"""

@@ -20,6 +20,7 @@ CASES = [
     (plans.risk_hit_counts, plans.RISK_HIT_COUNTS_SQL),
     (plans.top_matched_risks, plans.TOP_MATCHED_RISKS_SQL),
     (plans.filter_routable_messages, plans.ROUTABLE_MESSAGES_SQL),
+    (plans.track_request_progress, plans.PROGRESS_EVENTS_SQL),
 ]
 
 

@@ -24,7 +24,9 @@ def test_admission_matches_reference_sql(spark, request, scale):
                                      (plans.filter_settled_files, plans.SETTLED_FILES_SQL),
                                      (plans.stuck_requests, plans.STUCK_REQUESTS_SQL),
                                      (plans.apply_status_events, plans.STATUS_FOLD_SQL),
-                                     (plans.request_turnaround, plans.REQUEST_TURNAROUND_SQL)])
+                                     (plans.request_turnaround, plans.REQUEST_TURNAROUND_SQL),
+                                     (plans.landing_file_anomalies, plans.LANDING_ANOMALIES_SQL),
+                                     (plans.status_sequence_anomalies, plans.STATUS_SEQUENCE_ANOMALIES_SQL)])
 @pytest.mark.parametrize("scale", ["medium", "odd"])
 def test_landing_folder_matches_reference_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
