@@ -163,7 +163,7 @@ def build_lookup_snapshot(spark: SparkSession, folder: str, out: str | None = No
     return save_table(rows, f"{job_output(spark, out, 'snapshot')}/snapshot", key_cols=["request_id"])
 
 
-# Reference statements of the results above, in DuckDB SQL over the same tables.
+# The results above stated in DuckDB SQL over the same tables; the tests compare each job with its statement.
 
 FILE_LINE_NUMBERS_SQL = """
 SELECT file_path, byte_offset,

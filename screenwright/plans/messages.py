@@ -133,7 +133,7 @@ def frame_records_as_files(spark: SparkSession, folder: str, out: str | None = N
     return lines
 
 
-# Reference statements of the results above, in DuckDB SQL over the same tables.
+# The results above stated in DuckDB SQL over the same tables; the tests compare each job with its statement.
 
 # Values that are not JSON objects are nulled before any JSON function sees them.
 SCREENED_COPIES_SQL = """

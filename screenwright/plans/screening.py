@@ -46,7 +46,7 @@ def fuzzy_name_screening(spark: SparkSession, folder: str) -> DataFrame:
     return screening.fuzzy_screen_names(records, t.risk_list)
 
 
-# Reference statements of the results above, in DuckDB SQL over the same tables.
+# The results above stated in DuckDB SQL over the same tables; the tests compare each job with its statement.
 
 SETTLED_ATTEMPTS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM screening_responses)

@@ -120,7 +120,7 @@ def stuck_requests(spark: SparkSession, folder: str) -> DataFrame:
     return status.stuck_requests(t.request_registry, t.product_config, t.file_lines, t.record_messages)
 
 
-# Reference statements of the results above, in DuckDB SQL over the same tables.
+# The results above stated in DuckDB SQL over the same tables; the tests compare each job with its statement.
 
 REQUEST_STATUS_LOOKUP_SQL = """
 WITH i AS (SELECT DISTINCT TRY(decode(key)) AS request_id FROM status_messages WHERE key IS NOT NULL)
