@@ -84,3 +84,72 @@ def test_escalation_model_beats_base_rate_on_held_out_alerts(spark, medium):
     acc = scored.select(F.avg((pred == F.col("label")).cast("double"))).first()[0]
     base = test.select(F.avg("label")).first()[0]
     assert acc >= max(base, 1 - base) - 0.05
+
+
+def _dispositions(folder):
+    """Every alert with the level and disposition the plain-Python rule gives it, and the distinct reviews."""
+    alerts = pq.read_table(f"{folder}/alerts.parquet").to_pylist()
+    rows = pq.read_table(f"{folder}/alert_reviews.parquet").to_pylist()
+    unique = list({tuple(sorted(r.items())): r for r in rows}.values())
+    policy = {p["business_unit"]: (p["start_level"], p["level1_reviews"], p["level2_reviews"])
+              for p in pq.read_table(f"{folder}/unit_policy.parquet").to_pylist()}
+    by_alert = {}
+    for r in unique:
+        by_alert.setdefault(r["alert_id"], []).append(r)
+    for a in alerts:
+        a["level"], a["disposition"] = walk(a, by_alert.get(a["alert_id"], []), policy)
+    return alerts, unique
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_entitled_reviewers_follow_the_rule(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    alerts, reviews = _dispositions(folder)
+    ents = pq.read_table(f"{folder}/operator_entitlements.parquet").to_pylist()
+    reviewed = {(r["alert_id"], r["reviewer_id"]) for r in reviews}
+    want = set()
+    for a in alerts:
+        if a["disposition"] not in ("OPEN", "SUPERVISOR"):
+            continue
+        for e in ents:
+            if (e["business_unit"], e["alert_type"], e["level"]) != (a["business_unit"], a["alert_type"], a["level"]):
+                continue
+            if a["disposition"] == "SUPERVISOR" and not e["is_supervisor"]:
+                continue
+            if (a["alert_id"], e["operator_id"]) not in reviewed:
+                want.add((a["alert_id"], e["operator_id"], a["level"]))
+    got = [(r.alert_id, r.operator_id, r.level) for r in plans.entitled_reviewers(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_backlog_and_queue_facets_count_waiting_alerts(spark, request, scale):
+    import datetime
+
+    folder = request.getfixturevalue(scale)
+    alerts, _ = _dispositions(folder)
+    waiting = [a for a in alerts if a["disposition"] in ("OPEN", "SUPERVISOR", "INQUIRY")]
+    as_of = datetime.datetime(2026, 4, 15, tzinfo=datetime.timezone.utc)
+
+    def bucket(a):
+        hours = (as_of - a["created_at"]).total_seconds() / 3600
+        return "<1d" if hours < 24 else "1-3d" if hours < 72 else "3-7d" if hours < 168 else ">=7d"
+
+    want = {}
+    for a in waiting:
+        k = (a["business_unit"], a["level"], bucket(a))
+        want[k] = want.get(k, 0) + 1
+    got = {(r.business_unit, r.level, r.bucket): r.alerts for r in plans.alert_backlog_aging(spark, folder).collect()}
+    assert got == want
+
+    facets = {"queue": (), "queue_unit": ("business_unit",), "queue_type": ("alert_type",),
+              "queue_unit_type": ("business_unit", "alert_type")}
+    want = {}
+    for a in waiting:
+        for facet, extra in facets.items():
+            k = (facet, a["level"], a["disposition"], a["business_unit"] if "business_unit" in extra else None,
+                 a["alert_type"] if "alert_type" in extra else None)
+            want[k] = want.get(k, 0) + 1
+    got = {(r.facet, r.level, r.queue, r.business_unit, r.alert_type): r.alerts
+           for r in plans.alert_queue_facets(spark, folder).collect()}
+    assert got == want
