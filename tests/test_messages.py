@@ -75,3 +75,36 @@ def test_big_endian_codecs(spark):
     assert all(r.n == r.l == r.i for r in out)
     seven = spark.createDataFrame([(bytes(7),)], "b binary").select(big_endian_long(F.col("b")).alias("x"))
     assert seven.first().x is None
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_header_decoding_matches_plain_python(spark, request, scale):
+    import struct
+
+    import pyarrow.parquet as pq
+
+    folder = request.getfixturevalue(scale)
+    want = {}
+    for m in pq.read_table(f"{folder}/record_messages.parquet").to_pylist():
+        first = {}
+        for h in m["headers"] or []:
+            first.setdefault(h["key"], h["value"])
+
+        def text(k):
+            v = first.get(k)
+            return None if v is None else v.decode("utf-8", errors="replace")
+
+        def number(k, size, fmt):
+            v = first.get(k)
+            return struct.unpack(fmt, v)[0] if v is not None and len(v) == size else None
+
+        valid = text("isValidRecord")
+        row = (text("requestId"), number("recordNumber", 8, ">q"), text("fileName"), number("fieldLength", 8, ">q"),
+               number("totalRecords", 4, ">i"), None if valid is None else valid.lower() == "true")
+        keys = ("requestId", "recordNumber", "fileName", "fieldLength", "totalRecords", "isValidRecord")
+        ok = all(k in first for k in keys) and None not in (row[1], row[3], row[4])
+        want[(m["partition"], m["offset"])] = (*row, ok)
+    got = {(r.partition, r.offset): (r.request_id, r.record_number, r.file_name, r.field_length, r.total_records,
+                                     r.is_valid, r.header_ok)
+           for r in plans.decode_message_headers(spark, folder).collect()}
+    assert got == want
