@@ -272,3 +272,21 @@ SELECT b AS business_id, p AS product_id, rid AS request_id, t AS total_records,
        count(DISTINCT rno)::BIGINT AS processed, 'SparkStreamingStateNotifier' AS source
 FROM k WHERE length(b) > 0 AND length(p) > 0 AND length(rid) > 0 GROUP BY 1, 2, 3, 4
 """
+
+HIT_RULES_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+h AS (SELECT rid, rno, CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+                            THEN CAST(json_extract(txt, '$.hits') AS JSON[]) ELSE []::JSON[] END AS hits
+      FROM k),
+e AS (SELECT rid, rno, unnest(hits) AS hit, unnest(generate_series(1, len(hits))) AS pos FROM h WHERE len(hits) > 0),
+x AS (SELECT e.rid, e.rno, e.pos, json_extract_string(e.hit, '$.matchableItemId') AS item,
+             coalesce(s.risk_score >= 50, false) AS kept
+      FROM e LEFT JOIN risk_list s
+        ON s.risk_id = TRY_CAST(json_extract_string(e.hit, '$.matchableItemId') AS INTEGER)),
+g AS (SELECT rid, rno, list(item ORDER BY pos) FILTER (WHERE kept) AS kept_ids,
+             count(*) FILTER (WHERE NOT kept) AS dropped
+      FROM x GROUP BY rid, rno)
+SELECT h.rid AS request_id, h.rno AS record_number, coalesce(g.kept_ids, []::VARCHAR[]) AS kept_item_ids,
+       coalesce(g.dropped, 0)::INTEGER AS dropped_hits, coalesce(len(g.kept_ids), 0) > 0 AS hit
+FROM h LEFT JOIN g ON g.rid = h.rid AND g.rno = h.rno
+"""

@@ -21,6 +21,7 @@ CASES = [
     (plans.top_matched_risks, plans.TOP_MATCHED_RISKS_SQL),
     (plans.filter_routable_messages, plans.ROUTABLE_MESSAGES_SQL),
     (plans.track_request_progress, plans.PROGRESS_EVENTS_SQL),
+    (plans.apply_hit_rules, plans.HIT_RULES_SQL),
 ]
 
 
