@@ -177,6 +177,13 @@ def split_balance(summary: DataFrame, records: DataFrame, rejected: DataFrame) -
             .drop("_emitted", "_rejected"))
 
 
+def split_counts(checked: DataFrame) -> DataFrame:
+    """Per request, the checked records kept (``emitted``) and rejected, from one aggregate."""
+    ok = F.col("field_count") == F.col("field_length")
+    return checked.groupBy("request_id").agg(F.count_if(ok).cast("bigint").alias("emitted"),
+                                             F.count_if(~ok).cast("bigint").alias("rejected"))
+
+
 def split_summary(lines: DataFrame, request_registry: DataFrame, product_config: DataFrame) -> DataFrame:
     """Per registered, configured request: declared, counted, emitted and rejected totals.
 

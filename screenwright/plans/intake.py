@@ -67,6 +67,27 @@ def split_file_requests(spark: SparkSession, folder: str, strict: bool = False,
     return records
 
 
+def split_status_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered request of a configured product, the split stage's status event and its counts.
+
+    The counts behind the event: declared (footer), counted (lines between
+    header and footer), emitted and rejected records, and whether emitted
+    plus rejected equal counted. ``event`` is the status message value the
+    split publishes for the request.
+    """
+    t = Tables(spark, folder)
+    checked = ops.checked_records(t.file_lines, t.request_registry, t.product_config)
+    counts = ops.split_counts(checked)
+    summary = (ops.split_summary(t.file_lines, t.request_registry, t.product_config)
+               .drop("emitted", "rejected", "balanced").join(counts, "request_id", "left")
+               .withColumn("emitted", F.coalesce("emitted", F.lit(0)).cast("bigint"))
+               .withColumn("rejected", F.coalesce("rejected", F.lit(0)).cast("bigint"))
+               .withColumn("balanced", F.col("emitted") + F.col("rejected") == F.col("counted")))
+    events = msg.split_status_messages(summary).select(F.col("key").cast("string").alias("request_id"),
+                                                       F.col("value").cast("string").alias("event"))
+    return summary.join(events, "request_id")
+
+
 def quarantine_bad_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Records of configured files that fail the width check, written to a quarantine table."""
     t = Tables(spark, folder)

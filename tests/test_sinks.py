@@ -52,6 +52,21 @@ def test_split_writes_quarantine_topics_and_a_balanced_summary(spark, request, s
     assert status.count() == summary.count() == status.select("key").distinct().count()
 
 
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_split_status_events_agree_with_the_written_split(spark, request, scale, workdir):
+    folder = request.getfixturevalue(scale)
+    out = os.path.join(workdir, "split")
+    intake.split_file_requests(spark, folder, out=out)
+    cols = ["request_id", "counted", "declared", "footer_ok", "emitted", "rejected", "balanced"]
+    written = spark.read.parquet(f"{out}/summary").select(*cols)
+    events = intake.split_status_events(spark, folder)
+    assert written.exceptAll(events.select(*cols)).count() == 0
+    assert events.select(*cols).exceptAll(written).count() == 0
+    parsed = events.select("emitted", F.get_json_object("event", "$.totalRecords").cast("bigint").alias("t"),
+                           F.get_json_object("event", "$.source").alias("source"))
+    assert parsed.where((F.col("t") != F.col("emitted")) | (F.col("source") != "ReadAndSplitFileRequest")).count() == 0
+
+
 def test_strict_split_fails_on_a_footer_mismatch(spark, odd, workdir):
     summary = intake.split_file_requests(spark, odd, out=os.path.join(workdir, "lenient"))
     assert summary.count() > 0
