@@ -164,3 +164,15 @@ def test_batch_export_writes_each_request_once(spark, medium, workdir):
     assert events.count() == requests.count()
     written = spark.read.option("header", "true").csv(f"{out}/outputs")
     assert written.count() == rows.count()
+
+
+def test_export_files_written_count_the_exported_rows(spark, medium, workdir):
+    from screenwright.plans import streams
+
+    out = os.path.join(workdir, "export")
+    counts = streams.export_files_written(spark, medium, out=out)
+    rows = streams.export_completed_requests(spark, medium, out=out)  # already exported: writes nothing new
+    want = rows.groupBy("request_id", "batch_no").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    got = counts.select("request_id", "batch_no", "rows")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert counts.where(F.col("files") < 1).count() == 0
