@@ -69,11 +69,25 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return with_record_value(messages, REQUEST_ONLY_TYPE).where(~F.col("v")["ok"]).drop("v")
 
 
+HEADER_KEYS = ["requestId", "recordNumber", "fileName", "fieldLength", "totalRecords", "isValidRecord"]
+
+
+def header_ok(headers: Column) -> Column:
+    """True when all six envelope keys are present and the numeric ones have their exact widths."""
+    present = F.lit(True)
+    for k in HEADER_KEYS:
+        present = present & has_header(headers, k)
+    numbers = (big_endian_long(header_value(headers, "recordNumber")).isNotNull()
+               & big_endian_long(header_value(headers, "fieldLength")).isNotNull()
+               & big_endian_int(header_value(headers, "totalRecords")).isNotNull())
+    return F.coalesce(present & numbers, F.lit(False))
+
+
 def decode_message_headers(messages: DataFrame) -> DataFrame:
     """Envelope columns rebuilt from binary headers, with a ``header_ok`` flag."""
     h = F.col("headers")
     valid_text = header_text(h, "isValidRecord")
-    out = distinct_messages(messages).select(
+    return distinct_messages(messages).select(
         "partition", "offset",
         header_text(h, "requestId").alias("request_id"),
         big_endian_long(header_value(h, "recordNumber")).alias("record_number"),
@@ -81,14 +95,7 @@ def decode_message_headers(messages: DataFrame) -> DataFrame:
         big_endian_long(header_value(h, "fieldLength")).alias("field_length"),
         big_endian_int(header_value(h, "totalRecords")).alias("total_records"),
         F.when(valid_text.isNotNull(), F.lower(valid_text) == "true").alias("is_valid"),
-        (has_header(h, "requestId") & has_header(h, "recordNumber") & has_header(h, "fileName")
-         & has_header(h, "fieldLength") & has_header(h, "totalRecords")
-         & has_header(h, "isValidRecord")).alias("_all"))
-    ok = F.col("_all") & F.col("record_number").isNotNull() & F.col("field_length").isNotNull() \
-        & F.col("total_records").isNotNull()
-    return out.select("partition", "offset", "request_id", "record_number", "file_name",
-                      "field_length", "total_records", "is_valid",
-                      F.coalesce(ok, F.lit(False)).alias("header_ok"))
+        header_ok(h).alias("header_ok"))
 
 
 def filter_routable_messages(messages: DataFrame) -> DataFrame:
@@ -166,25 +173,26 @@ def redelivery_report(messages: DataFrame) -> DataFrame:
 
 
 def message_quality(messages: DataFrame, check_headers: bool) -> DataFrame:
-    """Per topic: rows, distinct messages, corrupt values, unroutable values and bad headers."""
-    rows = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
+    """Per topic: rows, distinct messages, corrupt values, unroutable values and bad headers.
+
+    One aggregate per message id counts its reads and keeps one copy (the
+    copies are identical); the per-topic counts are taken from that, so the
+    topic is scanned and shuffled once.
+    """
+    kept = ["value", "headers"] if check_headers else ["value"]
+    uniq = with_record_value(
+        messages.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("_reads"), *[F.first(c).alias(c) for c in kept]),
+        REQUEST_ONLY_TYPE)
     v = F.col("v")
-    uniq = with_record_value(distinct_messages(messages), REQUEST_ONLY_TYPE)
-    if check_headers:
-        hdr = decode_message_headers(uniq.select("topic", "partition", "offset", "headers"))
-        # decode_message_headers drops topic; messages of one table share it.
-        uniq = uniq.join(hdr.select("partition", "offset", "header_ok"), ["partition", "offset"], "left")
-        bad = F.count_if(~F.col("header_ok")).cast("bigint")
-    else:
-        bad = F.lit(None).cast("bigint")
-    counts = uniq.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("distinct_messages"),
-        F.count_if(~v["ok"]).alias("corrupt"),
-        F.count_if(v["ok"] & ~F.coalesce(routable_request(v["requestId"]), F.lit(False))).alias("unroutable"),
-        bad.alias("bad_headers"))
-    return rows.join(counts, "topic").select(
-        "topic", F.col("rows").cast("bigint"), F.col("distinct_messages").cast("bigint"),
-        F.col("corrupt").cast("bigint"), F.col("unroutable").cast("bigint"), "bad_headers")
+    # A per-row check on the distinct messages themselves: no second pass, no join.
+    bad = F.count_if(~header_ok(F.col("headers"))) if check_headers else F.lit(None)
+    return uniq.groupBy("topic").agg(
+        F.sum("_reads").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_messages"),
+        F.count_if(~v["ok"]).cast("bigint").alias("corrupt"),
+        F.count_if(v["ok"] & ~F.coalesce(routable_request(v["requestId"]), F.lit(False))).cast("bigint")
+        .alias("unroutable"),
+        bad.cast("bigint").alias("bad_headers"))
 
 
 def encode_record_messages(records: DataFrame) -> DataFrame:

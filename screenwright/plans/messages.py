@@ -290,3 +290,33 @@ SELECT h.rid AS request_id, h.rno AS record_number, coalesce(g.kept_ids, []::VAR
        coalesce(g.dropped, 0)::INTEGER AS dropped_hits, coalesce(len(g.kept_ids), 0) > 0 AS hit
 FROM h LEFT JOIN g ON g.rid = h.rid AND g.rno = h.rno
 """
+
+MESSAGE_QUALITY_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset", value, headers, true AS record_topic FROM record_messages
+  UNION ALL
+  SELECT topic, "partition", "offset", value, NULL, false FROM status_messages),
+d AS (SELECT topic, "partition", "offset", count(*) AS reads, any_value(value) AS value,
+             any_value(headers) AS headers, any_value(record_topic) AS record_topic
+      FROM m GROUP BY topic, "partition", "offset"),
+j AS (SELECT *, TRY(decode(value)) AS txt FROM d),
+k0 AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS ok
+       FROM j),
+k AS (SELECT * REPLACE (CASE WHEN ok THEN txt END AS txt) FROM k0),
+h AS (SELECT *,
+             coalesce(len(list_filter(headers, lambda x: x.key = 'requestId')) > 0
+                      AND len(list_filter(headers, lambda x: x.key = 'fileName')) > 0
+                      AND len(list_filter(headers, lambda x: x.key = 'isValidRecord')) > 0
+                      AND octet_length(list_filter(headers, lambda x: x.key = 'recordNumber')[1].value) = 8
+                      AND octet_length(list_filter(headers, lambda x: x.key = 'fieldLength')[1].value) = 8
+                      AND octet_length(list_filter(headers, lambda x: x.key = 'totalRecords')[1].value) = 4,
+                      false) AS header_ok
+      FROM k)
+SELECT topic, sum(reads)::BIGINT AS "rows", count(*)::BIGINT AS distinct_messages,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS corrupt,
+       count(*) FILTER (WHERE ok AND NOT coalesce(regexp_matches(json_extract_string(txt, '$.requestId'), '\\S')
+                                                  AND lower(json_extract_string(txt, '$.requestId')) <> 'default',
+                                                  false))::BIGINT AS unroutable,
+       (CASE WHEN bool_or(record_topic) THEN count(*) FILTER (WHERE NOT header_ok) END)::BIGINT AS bad_headers
+FROM h GROUP BY topic
+"""

@@ -22,6 +22,7 @@ CASES = [
     (plans.filter_routable_messages, plans.ROUTABLE_MESSAGES_SQL),
     (plans.track_request_progress, plans.PROGRESS_EVENTS_SQL),
     (plans.apply_hit_rules, plans.HIT_RULES_SQL),
+    (plans.message_quality_report, plans.MESSAGE_QUALITY_SQL),
 ]
 
 
