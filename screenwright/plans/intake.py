@@ -382,3 +382,29 @@ FROM c
 STAGED_RECORDS_SQL = """
 SELECT request_id, record_number, raw_text FROM (""" + SPLIT_RECORDS_SQL + """)
 """
+
+FIELD_PROFILE_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+r AS (SELECT string_split(line, '|') AS f FROM l WHERE idx BETWEEN 1 AND n - 2 AND len(string_split(line, '|')) = 13),
+v AS (SELECT unnest(generate_series(0, 12)) AS position, unnest(f) AS v FROM r),
+p AS (SELECT position, count(*) AS n_values, count(*) FILTER (WHERE trim(v) = '') AS n_empty,
+             count(*) FILTER (WHERE trim(v) <> v) AS n_padded,
+             count(*) FILTER (WHERE strlen(v) <> length(v)) AS n_non_ascii,
+             count(*) FILTER (WHERE (position IN (0, 7, 8, 9) AND trim(v) <> '' AND NOT regexp_matches(trim(v), '^[0-9]+$'))
+                                 OR (position = 4 AND trim(v) <> ''
+                                     AND NOT coalesce(regexp_matches(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                                      AND TRY_STRPTIME(v, '%Y-%m-%d') IS NOT NULL, false)))
+               AS n_malformed
+      FROM v GROUP BY position),
+names AS (SELECT unnest(generate_series(0, 12)) AS position,
+                 unnest(['id', 'name', 'phone', 'address', 'dob', 'ssn', 'occupation', 'income', 'risk_score',
+                         'transaction_amount', 'country', 'email', 'status']) AS field_name)
+SELECT names.position::INTEGER AS position, field_name, coalesce(n_values, 0)::BIGINT AS "values",
+       coalesce(n_empty, 0)::BIGINT AS empty, coalesce(n_padded, 0)::BIGINT AS padded,
+       coalesce(n_non_ascii, 0)::BIGINT AS non_ascii,
+       (CASE WHEN names.position IN (0, 4, 7, 8, 9) THEN coalesce(n_malformed, 0) END)::BIGINT AS malformed
+FROM names LEFT JOIN p ON p.position = names.position
+"""

@@ -25,6 +25,7 @@ CASES = [
     (plans.build_lookup_snapshot, plans.LOOKUP_SNAPSHOT_SQL),
     (plans.chunk_records_for_screening, plans.SCREENING_CHUNKS_SQL),
     (plans.stage_part_files, plans.STAGED_RECORDS_SQL),
+    (plans.profile_record_fields, plans.FIELD_PROFILE_SQL),
 ]
 
 
