@@ -88,3 +88,22 @@ SELECT e.request_id, e.record_number, e.position::INTEGER AS position, e.risk_id
        (CASE WHEN k.risk_id IS NULL THEN 0 ELSE k.risk_score END)::INTEGER AS risk_score
 FROM e LEFT JOIN risk_list k ON k.risk_id = e.risk_id
 """
+
+NAME_SCREENING_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+rec AS (SELECT r.request_id, l.idx AS record_number, string_split(l.line, '|')[2] AS nm
+        FROM request_registry r JOIN l ON l.file_path = r.file_path
+        WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = 13),
+k AS (SELECT request_id, record_number,
+             lower(trim(regexp_replace(nfc_normalize(nm), '\\s+', ' ', 'g'))) AS key FROM rec),
+w AS (SELECT risk_id, lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS key
+      FROM risk_list WHERE name IS NOT NULL),
+m AS (SELECT k.request_id, k.record_number, list_sort(list_distinct(list(w.risk_id))) AS ids
+      FROM k LEFT JOIN w ON w.key = k.key GROUP BY k.request_id, k.record_number)
+SELECT request_id, record_number::BIGINT AS record_number, coalesce(ids, []::INTEGER[])::INTEGER[] AS hit_ids,
+       coalesce(len(ids), 0) > 0 AS hit
+FROM m
+"""

@@ -6,6 +6,8 @@ import csv
 import glob
 import os
 
+import pytest
+
 from screenwright.operators import export, screening
 from screenwright.operators.intake import reconcile_file_footers
 from screenwright.operators.lines import number_lines
@@ -25,6 +27,12 @@ def test_risk_details_match_sql(spark, medium):
     assert_same(plans.resolve_risk_details(spark, medium), duck(medium), plans.RISK_DETAILS_SQL)
 
 
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_exact_name_screening_matches_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(plans.screen_names_against_list(spark, folder), duck(folder), plans.NAME_SCREENING_SQL)
+
+
 def test_settle_matches_sql(spark, medium):
     assert_same(plans.settle_screening_attempts(spark, medium), duck(medium), plans.SETTLED_ATTEMPTS_SQL)
 
