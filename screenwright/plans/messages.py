@@ -319,3 +319,32 @@ SELECT topic, sum(reads)::BIGINT AS "rows", count(*)::BIGINT AS distinct_message
        (CASE WHEN bool_or(record_topic) THEN count(*) FILTER (WHERE NOT header_ok) END)::BIGINT AS bad_headers
 FROM h GROUP BY topic
 """
+
+RESULT_ROWS_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+r AS (SELECT rid, rno, txt,
+             CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+                  THEN CAST(json_extract(txt, '$.hits') AS JSON[]) ELSE []::JSON[] END AS hits,
+             array_to_string(list_transform(
+               list_sort(list_transform(
+                 map_entries(json_transform(json_extract(txt, '$.fileRequest'), '"MAP(VARCHAR, VARCHAR)"')),
+                 lambda e: struct_pack(n := TRY_CAST(e.key AS BIGINT), k := e.key, v := e.value))),
+               lambda e: coalesce(e.v, '')), '|') AS raw_text
+      FROM k),
+h AS (SELECT rid, rno, unnest(hits) AS hit, unnest(generate_series(0, len(hits) - 1)) AS hit_index
+      FROM r WHERE len(hits) > 0
+      UNION ALL
+      SELECT rid, rno, NULL, NULL FROM r WHERE len(hits) = 0)
+SELECT r.rid AS request_id, json_extract_string(r.txt, '$.businessId') AS business_id,
+       json_extract_string(r.txt, '$.productId') AS product_id, json_extract_string(r.txt, '$.filePath') AS file_path,
+       json_extract_string(r.txt, '$.fileName') AS file_name, r.rno AS record_number,
+       TRY_CAST(json_extract(r.txt, '$.fieldLength') AS INTEGER) AS field_length,
+       TRY_CAST(json_extract(r.txt, '$.totalRecords') AS BIGINT) AS total_records,
+       TRY_CAST(json_extract(r.txt, '$.valid') AS BOOLEAN) AS valid,
+       json_extract_string(r.txt, '$.errorMessage') AS error_message, true AS post_filter_applied,
+       r.raw_text, h.hit_index::INTEGER AS hit_index,
+       json_extract_string(h.hit, '$.matchId') AS match_id, json_extract_string(h.hit, '$.description') AS description,
+       json_extract_string(h.hit, '$.matchableItemId') AS matchable_item_id,
+       CASE WHEN h.hit_index IS NOT NULL THEN 'risk' END AS decision
+FROM r JOIN h ON h.rid = r.rid AND h.rno = r.rno
+"""

@@ -23,6 +23,7 @@ CASES = [
     (plans.track_request_progress, plans.PROGRESS_EVENTS_SQL),
     (plans.apply_hit_rules, plans.HIT_RULES_SQL),
     (plans.message_quality_report, plans.MESSAGE_QUALITY_SQL),
+    (plans.store_screened_results, plans.RESULT_ROWS_SQL),
 ]
 
 

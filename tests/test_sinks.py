@@ -176,3 +176,11 @@ def test_export_files_written_count_the_exported_rows(spark, medium, workdir):
     got = counts.select("request_id", "batch_no", "rows")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert counts.where(F.col("files") < 1).count() == 0
+
+
+def test_export_rows_match_reference_sql(spark, medium, workdir):
+    from screenwright.plans import streams
+    from tests.oracle import assert_same, duck
+
+    rows = streams.export_completed_requests(spark, medium, out=os.path.join(workdir, "export"))
+    assert_same(rows, duck(medium), streams.EXPORT_ROWS_SQL)
