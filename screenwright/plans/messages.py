@@ -348,3 +348,20 @@ SELECT r.rid AS request_id, json_extract_string(r.txt, '$.businessId') AS busine
        CASE WHEN h.hit_index IS NOT NULL THEN 'risk' END AS decision
 FROM r JOIN h ON h.rid = r.rid AND h.rno = r.rno
 """
+
+ALERT_CONTEXT_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+r AS (SELECT rid, rno,
+             array_to_string(list_transform(
+               list_sort(list_transform(
+                 map_entries(json_transform(json_extract(txt, '$.fileRequest'), '"MAP(VARCHAR, VARCHAR)"')),
+                 lambda e: struct_pack(n := TRY_CAST(e.key AS BIGINT), k := e.key, v := e.value))),
+               lambda e: coalesce(e.v, '')), '|') AS raw_text,
+             list_transform(CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+                                 THEN CAST(json_extract(txt, '$.hits') AS JSON[]) ELSE []::JSON[] END,
+                            lambda h: json_extract_string(h, '$.matchableItemId')) AS ids
+      FROM k)
+SELECT a.alert_id, a.request_id, a.record_number, r.rid IS NOT NULL AS found, r.raw_text, r.ids AS hit_item_ids
+FROM alerts a LEFT JOIN r ON r.rid = a.request_id AND r.rno = a.record_number
+WHERE a.request_id IS NOT NULL AND a.record_number IS NOT NULL
+"""

@@ -24,6 +24,7 @@ CASES = [
     (plans.apply_hit_rules, plans.HIT_RULES_SQL),
     (plans.message_quality_report, plans.MESSAGE_QUALITY_SQL),
     (plans.store_screened_results, plans.RESULT_ROWS_SQL),
+    (plans.alert_screening_context, plans.ALERT_CONTEXT_SQL),
 ]
 
 
