@@ -365,3 +365,24 @@ SELECT a.alert_id, a.request_id, a.record_number, r.rid IS NOT NULL AS found, r.
 FROM alerts a LEFT JOIN r ON r.rid = a.request_id AND r.rno = a.record_number
 WHERE a.request_id IS NOT NULL AND a.record_number IS NOT NULL
 """
+
+FRAMED_LINES_SQL = """
+WITH k AS (""" + _KEPT_RECORDS_SQL + """),
+r AS (SELECT rid, rno, json_extract_string(txt, '$.businessId') AS b, json_extract_string(txt, '$.productId') AS p,
+             regexp_replace(array_to_string(list_transform(
+               list_sort(list_transform(
+                 map_entries(json_transform(json_extract(txt, '$.fileRequest'), '"MAP(VARCHAR, VARCHAR)"')),
+                 lambda e: struct_pack(n := TRY_CAST(e.key AS BIGINT), k := e.key, v := e.value))),
+               lambda e: coalesce(e.v, '')), '|'), '[\\r\\n]', '', 'g') AS line
+      FROM k WHERE json_type(json_extract(txt, '$.fileRequest')) = 'OBJECT'),
+f AS (SELECT rid, arg_min(b, rno) AS b, arg_min(p, rno) AS p, count(*) AS n FROM r GROUP BY rid),
+names AS (SELECT rid, b, p, n, concat_ws('_', coalesce(b, ''), coalesce(p, ''), rid) || '.txt' AS file_name FROM f)
+SELECT file_name, 0::BIGINT AS line_index,
+       concat_ws(',', 'BusinessName', coalesce(b, ''), 'ProductName', coalesce(p, ''), 'ref', rid) AS line
+FROM names
+UNION ALL
+SELECT names.file_name, (rank() OVER (PARTITION BY r.rid ORDER BY r.rno))::BIGINT, r.line
+FROM r JOIN names ON names.rid = r.rid
+UNION ALL
+SELECT file_name, (n + 1)::BIGINT, CAST(n AS VARCHAR) FROM names
+"""

@@ -184,3 +184,12 @@ def test_export_rows_match_reference_sql(spark, medium, workdir):
 
     rows = streams.export_completed_requests(spark, medium, out=os.path.join(workdir, "export"))
     assert_same(rows, duck(medium), streams.EXPORT_ROWS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_framed_lines_match_reference_sql(spark, request, scale, workdir):
+    from tests.oracle import assert_same, duck
+
+    folder = request.getfixturevalue(scale)
+    lines = messages.frame_records_as_files(spark, folder, out=os.path.join(workdir, "frame"))
+    assert_same(lines, duck(folder), messages.FRAMED_LINES_SQL)
