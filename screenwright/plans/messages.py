@@ -386,3 +386,29 @@ FROM r JOIN names ON names.rid = r.rid
 UNION ALL
 SELECT file_name, (n + 1)::BIGINT, CAST(n AS VARCHAR) FROM names
 """
+
+DECODED_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT ON ("partition", "offset") * FROM record_messages),
+j0 AS (SELECT *, TRY(decode(value)) AS txt FROM d),
+j1 AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS ok
+       FROM j0),
+j AS (SELECT * REPLACE (CASE WHEN ok THEN txt END AS txt), txt AS raw FROM j1)
+SELECT "partition", "offset",
+       json_extract_string(txt, '$.requestId') AS request_id, json_extract_string(txt, '$.businessId') AS business_id,
+       json_extract_string(txt, '$.productId') AS product_id, json_extract_string(txt, '$.filePath') AS file_path,
+       TRY_CAST(json_extract(txt, '$.recordNumber') AS BIGINT) AS record_number,
+       TRY_CAST(json_extract(txt, '$.fieldLength') AS INTEGER) AS field_length,
+       TRY_CAST(json_extract(txt, '$.totalRecords') AS BIGINT) AS total_records,
+       TRY_CAST(json_extract(txt, '$.valid') AS BOOLEAN) AS valid,
+       CASE WHEN json_type(json_extract(txt, '$.fileRequest')) = 'OBJECT'
+            THEN json_transform(json_extract(txt, '$.fileRequest'), '"MAP(VARCHAR, VARCHAR)"') END AS field_map,
+       CASE WHEN json_type(json_extract(txt, '$.hits')) = 'ARRAY'
+            THEN list_transform(CAST(json_extract(txt, '$.hits') AS JSON[]),
+                                lambda h: CASE WHEN json_type(h) = 'OBJECT' THEN struct_pack(
+                                  match_id := json_extract_string(h, '$.matchId'),
+                                  description := json_extract_string(h, '$.description'),
+                                  matchable_item_id := json_extract_string(h, '$.matchableItemId'),
+                                  decision := json_extract_string(h, '$.decision')) END) END AS hits,
+       NOT ok AS corrupt, CASE WHEN NOT ok THEN raw END AS raw_value
+FROM j
+"""

@@ -8,6 +8,7 @@ import glob
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +29,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

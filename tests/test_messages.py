@@ -25,6 +25,7 @@ CASES = [
     (plans.message_quality_report, plans.MESSAGE_QUALITY_SQL),
     (plans.store_screened_results, plans.RESULT_ROWS_SQL),
     (plans.alert_screening_context, plans.ALERT_CONTEXT_SQL),
+    (plans.decode_record_messages, plans.DECODED_RECORDS_SQL),
 ]
 
 
