@@ -40,14 +40,13 @@ def build_session(master: str | None = None, app_name: str = "screenwright",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job state: ``spark.checkpoint.dir``, else one under the warehouse.
 
-    Raises when the cluster names none: a local temporary folder would not
-    survive the loss of an executor host.
+    The warehouse is where the session keeps its tables, so every executor can
+    reach it; a machine-local temporary folder would not survive the loss of a host.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for job state")
+    root = (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_job_state")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
