@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenwright.llm.bpe import codec, n_tokens
+from screenwright.llm.language import in_fold, language_dictionaries, language_of
 from screenwright.llm.line_dedup import drop_frequent_lines
 from screenwright.llm.quality import clean_documents
+from screenwright.llm.sharding import write_shards
+from screenwright.session import job_folder
 from screenwright.sources.tables import read_table
 
 
@@ -22,3 +28,31 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return drop_frequent_lines(docs, F.col("source"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both.
+
+    ``tokenizer_dir`` holds the rank file and defaults to the environment's TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encode, decode = codec(spark, ranks)
+    docs = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("tokens"))
+    return docs.select("doc_id", n_tokens(F.col("tokens")).alias("n_tokens"),
+                       F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a third of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    classify = language_of(spark, language_dictionaries(docs.where(~held_out)))
+    return (docs.select("doc_id", held_out.alias("held_out"), classify("text").alias("p"))
+            .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.reliable"))
+
+
+def document_shards(spark: SparkSession, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
+    """Documents written in shards of at most ``max_bytes`` of text; each document's shard, read back."""
+    docs = read_table(spark, folder, "documents")
+    stored = write_shards(docs, F.col("doc_id"), F.octet_length("text"), max_bytes, job_folder(spark, "shards"))
+    return stored.select("doc_id", "shard", F.octet_length("text").alias("text_bytes"))
