@@ -11,6 +11,7 @@ from screenwright.llm.bpe import codec, n_tokens
 from screenwright.llm.language import in_fold, language_dictionaries, language_of
 from screenwright.llm.line_dedup import drop_frequent_lines
 from screenwright.llm.quality import clean_documents
+from screenwright.llm.secrets import find_secrets, span_list
 from screenwright.llm.sharding import write_shards
 from screenwright.session import job_folder
 from screenwright.sources.tables import read_table
@@ -56,3 +57,16 @@ def document_shards(spark: SparkSession, folder: str, max_bytes: int = 64 << 20)
     docs = read_table(spark, folder, "documents")
     stored = write_shards(docs, F.col("doc_id"), F.octet_length("text"), max_bytes, job_folder(spark, "shards"))
     return stored.select("doc_id", "shard", F.octet_length("text").alias("text_bytes"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    # one row per document either way; exploding keeps the search from being repeated per output column
+    found = found.select("doc_id", F.explode(F.array("secrets")).alias("secrets"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
