@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from screenwright.llm.bpe import codec, n_tokens
 from screenwright.llm.language import in_fold, language_dictionaries, language_of
+from screenwright.llm.language_model import score_texts
 from screenwright.llm.line_dedup import drop_frequent_lines
+from screenwright.llm.near_dedup import near_duplicates
 from screenwright.llm.quality import clean_documents
 from screenwright.llm.secrets import find_secrets, span_list
 from screenwright.llm.sharding import write_shards
@@ -70,3 +72,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
                         span_list(F.col("secrets")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    return score_texts(docs, ~held_out).select("doc_id", held_out.alias("held_out"), "lm.*")
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document and whether the document represents it."""
+    return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
