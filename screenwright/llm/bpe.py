@@ -67,16 +67,18 @@ class PairRanks:
         return out.reshape(shape)
 
 
-def merge_rows(rows: np.ndarray, pairs: PairRanks) -> list[np.ndarray]:
-    """Merge every row of byte ids (padded with -1) to the end; returns each row's token ids."""
-    done: list[np.ndarray] = [np.empty(0, np.int32)] * len(rows)
+def merge_rows(rows: np.ndarray, pairs: PairRanks) -> list[bytes]:
+    """Merge every row of byte ids (padded with -1) to the end; returns each row's packed token ids."""
+    done = [b""] * len(rows)
     index, ranks = np.arange(len(rows)), pairs(rows[:, :-1], rows[:, 1:])
     while len(index):
         at = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(index), np.int64)
         best = ranks[np.arange(len(index)), at] if ranks.shape[1] else np.full(len(index), NO_RANK)
-        for i in np.flatnonzero(best == NO_RANK):
-            done[index[i]] = rows[i][rows[i] >= 0]
         go = best != NO_RANK
+        final = rows[~go]
+        packed, step = final.astype("<u4").tobytes(), 4 * final.shape[1]
+        for k, (i, n) in enumerate(zip(index[~go].tolist(), (final >= 0).sum(axis=1).tolist())):
+            done[i] = packed[k * step:k * step + 4 * n]
         index, rows, ranks, at, best = index[go], rows[go], ranks[go], at[go], best[go]
         if not len(index):
             break
@@ -100,7 +102,9 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        self.tokens = {i: t for t, i in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, i in self.ranks.items():
+            self.tokens[i] = token
         self.pairs = PairRanks(self.ranks)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.split = regex.compile(pattern).findall
@@ -108,25 +112,24 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not seen before, bucketed by the next power of two of their length."""
-        if len(self.known) > MAX_KEPT_PIECES:
-            self.known.clear()
-        buckets: dict[int, list[tuple[str, bytes]]] = {}
+        buckets: dict[int, list[str]] = {}
         for piece in pieces:
             raw = piece.encode()
             if raw in self.ranks:
                 self.known[piece] = self.ranks[raw].to_bytes(4, "little")
             else:
-                buckets.setdefault(len(raw).bit_length(), []).append((piece, raw))
-        for bucket in buckets.values():
-            width = max(len(raw) for _, raw in bucket)
-            step = max(1, MAX_CELLS // width)
+                buckets.setdefault(len(raw).bit_length(), []).append(piece)
+        for bits, bucket in buckets.items():
+            step = max(1, MAX_CELLS >> bits)
             for start in range(0, len(bucket), step):
                 part = bucket[start:start + step]
-                rows = np.full((len(part), width), -1, dtype=np.int32)
-                for i, (_, raw) in enumerate(part):
-                    rows[i, :len(raw)] = self.byte_ids[np.frombuffer(raw, np.uint8)]
-                for (piece, _), ids in zip(part, merge_rows(rows, self.pairs)):
-                    self.known[piece] = ids.astype("<u4").tobytes()
+                raws = [piece.encode() for piece in part]
+                sizes = np.fromiter(map(len, raws), np.int64, len(raws))
+                width = int(sizes.max())
+                flat = np.frombuffer(b"".join([raw.ljust(width) for raw in raws]), np.uint8)
+                rows = self.byte_ids[flat].reshape(len(raws), width)
+                rows[np.arange(width) >= sizes[:, None]] = -1
+                self.known.update(zip(part, merge_rows(rows, self.pairs)))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text; texts are taken in groups so that new pieces meet in one matrix."""
@@ -138,7 +141,7 @@ class Encoder:
             if size > 200_000 or i == len(texts) - 1:
                 if len(self.known) > MAX_KEPT_PIECES:
                     self.known.clear()
-                self._learn({p for pieces in group for p in pieces if p not in self.known})
+                self._learn(set().union(*group).difference(self.known))
                 for pieces in group:
                     yield b"".join(map(self.known.__getitem__, pieces))
                 group, size = [], 0

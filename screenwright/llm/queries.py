@@ -15,6 +15,7 @@ from screenwright.llm.near_dedup import near_duplicates
 from screenwright.llm.quality import clean_documents
 from screenwright.llm.secrets import find_secrets, span_list
 from screenwright.llm.sharding import write_shards
+from screenwright.llm.warc import read_archives, write_archives
 from screenwright.session import job_folder
 from screenwright.sources.tables import read_table
 
@@ -84,3 +85,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and whether the document represents it."""
     return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives, and what the archives say of it when read back."""
+    listed = write_archives(read_table(spark, folder, "pages"), job_folder(spark, "archives"))
+    return read_archives(spark, listed).select(
+        F.col("record").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"))
