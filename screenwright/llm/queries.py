@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwright.llm.bpe import codec, n_tokens
+from screenwright.llm.decontaminate import find_leaks
 from screenwright.llm.language import in_fold, language_dictionaries, language_of
 from screenwright.llm.language_model import score_texts
 from screenwright.llm.line_dedup import drop_frequent_lines
@@ -93,3 +94,18 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, listed).select(
         F.col("record").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").try_cast("long").alias("refers_to"))
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items; the last sentence of an item's text is taken as its answer."""
+    last = r"(?s)^(.*[.?!])\s+(\S.*)$"
+    items = read_table(spark, folder, "benchmark")
+    question, answer = F.regexp_extract("text", last, 1), F.regexp_extract("text", last, 2)
+    return items.select("item_id", F.when(question != "", question).otherwise(F.col("text")).alias("question"),
+                        answer.alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    docs = find_leaks(read_table(spark, folder, "documents").select("doc_id", "text"), benchmark_items(spark, folder))
+    return docs.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
