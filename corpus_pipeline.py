@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenwright.llm.bpe import codec, n_tokens
+from screenwright.llm.decontaminate import find_leaks
 from screenwright.llm.line_dedup import drop_frequent_lines
+from screenwright.llm.near_dedup import near_duplicates
 from screenwright.llm.quality import clean_documents
+from screenwright.llm.queries import benchmark_items, rank_file
 from screenwright.session import job_folder
 from screenwright.sources.tables import read_table
 
@@ -32,9 +36,53 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _with_text(drop_frequent_lines(docs, F.col("source")), docs.columns)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written to the job's shared folder; their size is then known before a join is planned."""
+    folder = job_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each class of near-duplicates, that with the smallest id.
+
+    Rows that repeat both id and text are one document too, as are rows without
+    an id that repeat their text.
+    """
+    dropped = _stored(spark, near_duplicates(docs).where("not kept").select("doc_id").distinct(), "dropped")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = _stored(spark, docs.groupBy("doc_id").count().where("count > 1").select(
+        F.col("doc_id").alias("_id")), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that contain items of the benchmark."""
+    # generated rather than computed in place, so that the filter does not search every text twice
+    found = find_leaks(docs, benchmark_items(spark, sf_dir))
+    found = found.select("*", F.explode(F.array(F.size("leaks"))).alias("_n_leaks"))
+    return found.where("_n_leaks = 0").select(*docs.columns)
+
+
+def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to exactly its text."""
+    encode, decode = codec(spark, rank_file())
+    encoded = docs.select("doc_id", "lang", "source", "text", encode("text").alias("tokens"))
+    exact = decode("tokens") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", n_tokens(F.col("tokens")).alias("n_tokens"), "tokens",
+                          exact.alias("decodes"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", line_dedup),
+    ("near-duplicates", near_dedup),
+    ("decontamination", decontamination),
+    ("encoding", encoding),
 ]
 
 

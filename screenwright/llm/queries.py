@@ -35,13 +35,14 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return drop_frequent_lines(docs, F.col("source"))
 
 
-def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document encoded to token ids and decoded again, as digests of both.
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The multilingual rank file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
-    ``tokenizer_dir`` holds the rank file and defaults to the environment's TOKENIZER_DIR.
-    """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encode, decode = codec(spark, ranks)
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both."""
+    encode, decode = codec(spark, rank_file())
     docs = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("tokens"))
     return docs.select("doc_id", n_tokens(F.col("tokens")).alias("n_tokens"),
                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
