@@ -116,7 +116,9 @@ def _score_frequent(shared):
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", vocabulary: int = 1000,
                 frequent_share: float = 2e-5) -> DataFrame:
-    """Add a struct ``lm`` to every row: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+    """Score every row: a struct ``lm`` of ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+
+    Comes with the row's other columns; the text itself is not copied.
 
     The model learns from the rows where ``training`` holds. ``base_score`` is
     the log10 probability by single-token counts with one added to each, and
