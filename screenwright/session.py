@@ -15,9 +15,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "screenwright",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, state_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
 
+    ``state_dir`` becomes ``spark.checkpoint.dir``, which Spark takes only when
+    a session starts; on a cluster it must be a folder that all hosts share.
+
     AQE stays on so that joins against small dimension tables become
     broadcasts only after Spark has measured them, and skewed shuffle
     partitions (one file or one request holding a large share of all rows)
@@ -32,6 +35,8 @@ def build_session(master: str | None = None, app_name: str = "screenwright",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if state_dir:
+        builder = builder.config(CHECKPOINT_CONF, state_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

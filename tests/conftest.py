@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from screenwright.session import CHECKPOINT_CONF, build_session
+from screenwright.session import build_session
 
 
 def data_root() -> str:
@@ -20,10 +20,9 @@ def scale_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "screenwright-tests", shuffle_partitions=8)
+    session = build_session("local[8]", "screenwright-tests", shuffle_partitions=8,
+                            state_dir=tempfile.mkdtemp(prefix="screenwright-state-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="screenwright-ckpt-"))
     yield session
     session.stop()
 
