@@ -1,11 +1,12 @@
 """Escalation likelihood of open alerts, learned from settled ones.
 
 Settled alerts (CLOSED or ESCALATED) are the training set: label 1 when the
-alert was escalated. Features describe the alert (unit, type, origin,
-amount, rating) and its reviews so far (count, positive and false shares,
-current level). A logistic regression is fitted with Spark ML, which trains
-with distributed aggregation, and every alert still in a queue gets an
-``escalation_score`` that orders review queues.
+alert was escalated. Features are what is known when an alert is raised (unit,
+type, origin, amount, rating): reviews and the level they lead to decide the
+outcome, so they would give it away in training and mislead for open alerts. A
+logistic regression is fitted with Spark ML, which trains with distributed
+aggregation, and every alert still in a queue gets an ``escalation_score`` that
+orders review queues.
 """
 
 from __future__ import annotations
@@ -17,27 +18,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenwright.operators.alerts import AWAITING, CLOSED, ESCALATED, RATINGS, dispose_alerts, distinct_reviews
+from screenwright.operators.alerts import AWAITING, CLOSED, ESCALATED, RATINGS, dispose_alerts
+from screenwright.session import job_folder
+from screenwright.sources.writers import save_table
 
 CATEGORICAL = ["business_unit", "alert_type", "origin"]
-NUMERIC = ["log_amount", "rating", "reviews", "positive_share", "false_share", "level"]
+NUMERIC = ["log_amount", "rating"]
 
 
 def alert_features(alerts: DataFrame, reviews: DataFrame, unit_policy: DataFrame) -> DataFrame:
     """One row per alert: disposition, label (when settled) and model features."""
     disp = dispose_alerts(alerts, reviews, unit_policy)
-    rev = distinct_reviews(reviews).groupBy("alert_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg((F.col("outcome") == "positive").cast("double")).alias("positive_share"),
-        F.avg((F.col("outcome") == "false").cast("double")).alias("false_share"))
     rating = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in RATINGS]), F.col("risk_rating")), F.lit(0))
     base = alerts.select("alert_id", *CATEGORICAL,
                          F.log1p(F.coalesce(F.col("amount"), F.lit(0.0))).alias("log_amount"),
                          rating.cast("double").alias("rating"))
-    return (base.join(disp, "alert_id").join(rev, "alert_id", "left")
-            .na.fill(0.0, ["reviews", "positive_share", "false_share"])
-            .withColumn("reviews", F.col("reviews").cast("double"))
-            .withColumn("level", F.col("level").cast("double"))
+    return (base.join(disp, "alert_id")
             .withColumn("label", F.when(F.col("disposition") == ESCALATED, 1.0)
                         .when(F.col("disposition") == CLOSED, 0.0)))
 
@@ -71,10 +67,9 @@ def score_alerts(model, features: DataFrame) -> DataFrame:
 
 def alert_escalation_scores(alerts: DataFrame, reviews: DataFrame, unit_policy: DataFrame) -> DataFrame:
     """Escalation likelihood of every alert still awaiting review."""
-    feats = alert_features(alerts, reviews, unit_policy).cache()
+    feats = save_table(alert_features(alerts, reviews, unit_policy), job_folder(alerts.sparkSession, "alert-features"))
     model = fit_escalation_model(feats)
     open_ = feats.where(F.col("disposition").isin(*AWAITING))
-    out = score_alerts(model, open_).select(
+    return score_alerts(model, open_).select(
         "alert_id", "business_unit", F.col("level").cast("int").alias("level"),
         F.col("disposition").alias("queue"), F.col("escalation_score").cast("double"))
-    return out
