@@ -126,3 +126,22 @@ def test_screened_records_flag_hits_like_case_routing(spark, medium):
     assert joined.count() == screened.count() > 0
     assert joined.where(F.col("hit") != (F.col("route") == "case")).count() == 0
     assert joined.where(F.size("risks") != F.col("risk_count")).count() == 0
+
+
+def test_fuzzy_names_in_other_alphabets(spark):
+    risk = spark.createDataFrame([(1, "Recep Erdoğan"), (2, "Paweł Dąbrowski"), (3, "Γιώργος Παπαδόπουλος"), (4, "Иван Щукин")],
+                                 "risk_id int, name string")
+    names = ["Erdogan Recep", "Pawel Dabrowski", "Γιωργος Παπαδοπουλος", "Ivan Sukin", "Marta Nowak", None, "李小龍"]
+    recs = spark.createDataFrame([("r", i, ["x", n]) for i, n in enumerate(names)],
+                                 "request_id string, record_number long, fields array<string>")
+    got = {r.record_number: r.hit_ids for r in screening.fuzzy_screen_names(recs, risk).collect()}
+    assert got == {0: [1], 1: [2], 2: [3], 3: [4], 4: [], 5: [], 6: []}
+
+
+def test_known_entry_without_score_keeps_null(spark):
+    risk = spark.createDataFrame([(1, "A", "X", None, "r"), (2, "B", "X", 7, "r")],
+                                 "risk_id int, name string, nationality string, risk_score int, reason string")
+    answers = spark.sql("SELECT 'q' AS request_id, 1L AS record_number, 1 AS attempt, array(1, 2, 9) AS risk_ids, "
+                        "CAST(NULL AS STRING) AS error, TIMESTAMP '2026-03-02 00:00:00' AS responded_at")
+    got = {r.risk_id: (r.known, r.risk_score) for r in screening.resolve_risk_details(answers, risk).collect()}
+    assert got == {1: (True, None), 2: (True, 7), 9: (False, 0)}
