@@ -75,15 +75,17 @@ def parse_json_value(value: Column, schema: T.StructType) -> Column:
     fail keep null fields; the caller routes them to a dead-letter output.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, _with_corrupt(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    parsed = F.from_json(text, _with_corrupt(schema), {**strict, "columnNameOfCorruptRecord": CORRUPT_FIELD})
     # A schema mismatch inside a well-formed object also sets the corrupt
-    # column; json_object_keys separates that case from malformed text and is
-    # evaluated only for the (rare) flagged rows.
+    # column; parsing as a map separates that case from malformed text and is
+    # done only for the (rare) flagged rows. As the element of an array, an
+    # object followed by anything else is not one element.
     is_object = F.when(parsed.isNull(), F.lit(False)).when(
         parsed[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(text).isNotNull())
-    ok = F.coalesce(F.is_valid_utf8(text) & is_object, F.lit(False))
+        F.from_json(text, "map<string,string>", strict).isNotNull())
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    ok = F.coalesce(F.is_valid_utf8(text) & is_object & alone, F.lit(False))
     fields = [F.when(ok, parsed[f.name]).alias(f.name) for f in schema.fields]
     return F.struct(*fields, ok.alias("ok"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwright.functions.names import file_name, name_matches, name_part
+from screenwright.functions.times import utc_text
 
 CREATE, MODIFY, DELETE = "ENTRY_CREATE", "ENTRY_MODIFY", "ENTRY_DELETE"
 DEFAULT_QUIET_SECONDS = 60
@@ -113,15 +114,10 @@ def new_file_events(events: DataFrame) -> DataFrame:
                            F.struct("observed_at", "modified_at")).alias("e")))
     return first.select(
         F.col("e")["business_id"].alias("business_id"), F.col("e")["product_id"].alias("product_id"),
-        "file_path", render_utc(F.col("e")["modified_at"]).alias("timestamp"),
+        "file_path", utc_text(F.col("e")["modified_at"]).alias("timestamp"),
         F.lit(CREATE).alias("event_type"))
 
 
-def render_utc(ts: Column) -> Column:
-    """ISO-8601 UTC text with microseconds: yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z' (session zone UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-
-
 def landing_file_anomalies(events: DataFrame) -> DataFrame:
     """(path, anomaly) pairs: grew, deleted, repeated, hidden or partial, empty, badly named."""
     name = file_name(F.col("file_path"))

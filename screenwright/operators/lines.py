@@ -95,7 +95,7 @@ def with_name_parts(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 def declared_count(footer):
     """The footer as a count: trimmed, ASCII digits only, else null."""
     t = F.trim(footer)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def field_count(line):

@@ -94,7 +94,8 @@ def decode_message_headers(messages: DataFrame) -> DataFrame:
         header_text(h, "fileName").alias("file_name"),
         big_endian_long(header_value(h, "fieldLength")).alias("field_length"),
         big_endian_int(header_value(h, "totalRecords")).alias("total_records"),
-        F.when(valid_text.isNotNull(), F.lower(valid_text) == "true").alias("is_valid"),
+        F.when(has_header(h, "isValidRecord"), F.coalesce(F.lower(valid_text) == "true", F.lit(False)))
+        .alias("is_valid"),
         header_ok(h).alias("header_ok"))
 
 
@@ -235,14 +236,14 @@ def encode_record_messages(records: DataFrame) -> DataFrame:
 def split_status_messages(balance: DataFrame) -> DataFrame:
     """One split status event per request, keyed by request id.
 
-    ``totalRecords`` is the number of records emitted for screening (0 lets
-    the request complete at once); ``declaredRecords`` and
-    ``countedRecords`` carry the footer's count and the lines counted
-    between header and footer.
+    ``totalRecords`` is the number of lines counted between header and footer,
+    the total that the record messages carry too; ``declaredRecords`` is the
+    footer's count, and ``rejectedRecords`` tells how many of the total were not
+    emitted for screening.
     """
     event = F.struct(F.col("business_id").alias("businessId"), F.col("product_id").alias("productId"),
-                     F.col("request_id").alias("requestId"), F.col("emitted").alias("totalRecords"),
+                     F.col("request_id").alias("requestId"), F.col("counted").alias("totalRecords"),
                      F.lit(0).cast("bigint").alias("totalRecordsProcessed"), F.lit(SPLIT_SOURCE).alias("source"),
-                     F.col("declared").alias("declaredRecords"), F.col("counted").alias("countedRecords"))
+                     F.col("declared").alias("declaredRecords"), (F.col("counted") - F.col("emitted")).alias("rejectedRecords"))
     return balance.select(F.encode("request_id", "UTF-8").alias("key"),
                           F.encode(F.to_json(event), "UTF-8").alias("value"))

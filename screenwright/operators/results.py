@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenwright.functions.messages import PROGRESS_SOURCE
+from screenwright.functions.times import utc_date
 from screenwright.functions.text import map_to_raw_text, trim_blanks
 from screenwright.operators.messages import latest_screened_records, screened_copies
 from screenwright.operators.ranking import rank_in_group
@@ -113,7 +114,7 @@ def daily_screening_volume(messages: DataFrame) -> DataFrame:
     n = hit_count(r["hits"])
     return (latest_screened_records(messages)
             .groupBy(r["businessId"].alias("business_id"), r["productId"].alias("product_id"),
-                     F.to_date("first_seen").alias("day"))
+                     utc_date(F.col("first_seen")).alias("day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("records"),
                  F.count_if(n > 0).cast("bigint").alias("records_with_hits"),
                  F.sum(n).cast("bigint").alias("hits"))
