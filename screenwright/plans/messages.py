@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screenwright.operators import intake, messages as msg, results
 from screenwright.session import job_output
-from screenwright.sources.messages import write_messages
-from screenwright.sources.tables import Tables
+from screenwright.sources.messages import MESSAGE_TYPE, stream_table, write_messages
+from screenwright.sources.tables import Tables, table_path
 from screenwright.sources.writers import save_table, write_lines_per_group
+from screenwright.streaming import results as result_stream
 
 
 def decode_record_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -69,9 +70,21 @@ def encode_record_messages(spark: SparkSession, folder: str, topic: str | None =
     return encoded
 
 
-def store_screened_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat result rows, one per screened record and hit."""
-    return results.store_screened_results(Tables(spark, folder).record_messages)
+def _run_result_store(spark: SparkSession, folder: str, out: str | None) -> result_stream.ResultStore:
+    store = result_stream.ResultStore(job_output(spark, out, "results"))
+    topic = stream_table(spark, table_path(folder, "record_messages"), MESSAGE_TYPE)
+    result_stream.start_store_results(spark, topic, store).awaitTermination()
+    return store
+
+
+def store_screened_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Flat result rows, one per screened record and hit, stored by a stream over the record topic.
+
+    Under ``out`` the stream writes ``results`` (partitioned by request),
+    ``dead_letters`` and ``notifications``. Run again with the same ``out``, it
+    resumes from its checkpoint and reads only new messages.
+    """
+    return result_stream.read_results(spark, _run_result_store(spark, folder, out))
 
 
 def request_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +93,15 @@ def request_progress(spark: SparkSession, folder: str) -> DataFrame:
     return results.request_progress(t.record_messages, t.request_registry)
 
 
-def track_request_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Last progress event of every request on the screened-record topic."""
-    return results.track_request_progress(Tables(spark, folder).record_messages)
+def track_request_progress(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Last progress event of every request on the screened-record topic.
+
+    The result store runs first; a second stream over its notifications
+    recounts the touched requests and writes ``progress`` events under ``out``.
+    """
+    store = _run_result_store(spark, folder, out)
+    result_stream.start_track_progress(spark, store).awaitTermination()
+    return result_stream.read_progress(spark, store)
 
 
 def daily_screening_volume(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV layout of exported files: header, RFC 4180 quoting, values kept byte for byte.
@@ -18,12 +18,16 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhit
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = (),
-                fmt: str = "parquet") -> None:
-    """Write one micro-batch so that replaying it replaces, not duplicates, its rows."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+                fmt: str = "parquet", spread: Sequence[Column] = ()) -> None:
+    """Write one micro-batch so that replaying it replaces, not duplicates, its rows.
+
+    With ``spread``, rows are dealt to tasks by partition columns and those
+    expressions, so that not every task writes a file into every folder.
+    """
+    df = df.repartition(*partition_cols, *spread) if spread else df
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").partitionBy(*partition_cols, "batch_id").format(fmt).save(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols, "batch_id").format(fmt).save(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
@@ -51,13 +55,11 @@ def export_csv_batches(rows: DataFrame, root: str) -> None:
     the key columns, so every file still holds all result columns. Only the
     exported requests' folders are replaced.
     """
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     keyed = rows.drop("path").select("*", F.col("business_id").alias("business"),
                                      F.col("product_id").alias("product"), F.col("request_id").alias("request"))
     part_cols = ["business", "product", "request", "batch_no"]
     (keyed.repartition(*part_cols).sortWithinPartitions(*part_cols, "record_number", "hit_index")
-     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*part_cols).csv(root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS).partitionBy(*part_cols).csv(root))
 
 
 def write_text_parts(rows: DataFrame, root: str, group_cols: Sequence[str], max_records: int | None = None,
@@ -70,14 +72,11 @@ def write_text_parts(rows: DataFrame, root: str, group_cols: Sequence[str], max_
     lines); ``spread_cols`` deal a group's rows over many tasks. The task
     count is fixed rather than coalesced by size: output of many small
     files costs per file, not per byte, so it is spread over all tasks.
-    Task outputs are committed straight to their folders (output committer
-    v2), so no single-threaded job commit renames every file.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*group_cols, *spread_cols]
     writer = (rows.repartition(tasks, *cols).sortWithinPartitions(*cols).select(*group_cols, "line")
-              .write.partitionBy(*group_cols)
-              .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
+              .write.partitionBy(*group_cols))
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.text(root)
