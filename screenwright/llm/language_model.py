@@ -16,6 +16,7 @@ Tokens are words in A-Z lower case, cut at ASCII white space, and one end per te
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,11 @@ from screenwright.session import job_folder
 END = b""  # no word is empty
 
 
+def parts(texts: pd.Series, size: int = 250) -> Iterator[pd.Series]:
+    """A batch in smaller pieces, so that what is computed from it takes less memory at a time."""
+    return (texts.iloc[i:i + size] for i in range(0, len(texts), size))
+
+
 def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
@@ -75,10 +81,11 @@ def fit_pairs(pairs: np.ndarray, dimensions: int = 16, noise: int = 10, steps: i
 
 def _count_tokens(batches):
     for batch in batches:
-        counts = Counter()
-        for text in batch["text"]:
-            counts.update(tokens(text))
-        yield pd.DataFrame({"token": list(counts), "c": list(counts.values())})
+        for texts in parts(batch["text"], 2000):
+            counts = Counter()
+            for text in texts:
+                counts.update(tokens(text))
+            yield pd.DataFrame({"token": list(counts), "c": list(counts.values())})
 
 
 def _count_pairs(shared):
@@ -96,7 +103,7 @@ def _count_pairs(shared):
 
 def _score_frequent(shared):
     """Sums over each text's frequent tokens, and its rare tokens with their numbers of occurrence."""
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def score(texts: pd.Series) -> pd.DataFrame:
         ids, logs, table, rare = shared.value
         rows = []
         for text in texts:
@@ -111,6 +118,11 @@ def _score_frequent(shared):
             rows.append((len(words), int(known.sum()), float(base.sum()), float(model), float(inside),
                          int((line[known] >= rare).sum()), [{"token": t, "n": n} for t, n in left.items()]))
         return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "model", "inside", "n_inside", "left"])
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for part in parts(texts):
+                yield score(part)
     return run
 
 
