@@ -233,12 +233,12 @@ def preview_records(lines: DataFrame, product_config: DataFrame, per_file: int =
 
 def inspect_file_headers(lines: DataFrame) -> DataFrame:
     """Each file's header line, checked against the business and product of its name."""
-    first_two = Window.partitionBy("file_path").orderBy("byte_offset")
-    heads = (lines.withColumn("_rn", F.row_number().over(first_two))
-             .where(F.col("_rn") <= 2)
-             .groupBy("file_path").agg(
-                 F.max(F.when(F.col("_rn") == 1, F.col("line"))).alias("header"),
-                 F.max(F.when(F.col("_rn") == 2, F.col("line"))).alias("first_record")))
+    # Two aggregates with map-side combine keep one line per file and task; nothing is sorted.
+    first = lines.groupBy("file_path").agg(F.min_by("line", "byte_offset").alias("header"),
+                                           F.min("byte_offset").alias("_start"))
+    second = (lines.join(first.select("file_path", "_start"), "file_path").where(F.col("byte_offset") > F.col("_start"))
+              .groupBy("file_path").agg(F.min_by("line", "byte_offset").alias("first_record")))
+    heads = first.join(second, "file_path", "left")
     items = F.split(F.col("header"), ",", -1)
 
     def item(i: int):

@@ -233,8 +233,8 @@ def encode_record_messages(records: DataFrame) -> DataFrame:
         headers.alias("headers"))
 
 
-def split_status_messages(balance: DataFrame) -> DataFrame:
-    """One split status event per request, keyed by request id.
+def split_event() -> Column:
+    """The split status event of a request's balance, as JSON.
 
     ``totalRecords`` is the number of lines counted between header and footer,
     the total that the record messages carry too; ``declaredRecords`` is the
@@ -245,5 +245,9 @@ def split_status_messages(balance: DataFrame) -> DataFrame:
                      F.col("request_id").alias("requestId"), F.col("counted").alias("totalRecords"),
                      F.lit(0).cast("bigint").alias("totalRecordsProcessed"), F.lit(SPLIT_SOURCE).alias("source"),
                      F.col("declared").alias("declaredRecords"), (F.col("counted") - F.col("emitted")).alias("rejectedRecords"))
-    return balance.select(F.encode("request_id", "UTF-8").alias("key"),
-                          F.encode(F.to_json(event), "UTF-8").alias("value"))
+    return F.to_json(event)
+
+
+def split_status_messages(balance: DataFrame) -> DataFrame:
+    """One split status event per request, keyed by request id."""
+    return balance.select(F.encode("request_id", "UTF-8").alias("key"), F.encode(split_event(), "UTF-8").alias("value"))

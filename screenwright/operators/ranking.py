@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def numbered(df: DataFrame, order_col: str, folder: str) -> DataFrame:
+    """Add ``position``, counting all rows from 1 in the order of ``order_col``, without one task seeing them all.
+
+    The rows are written to ``folder`` in ranges; a range's rows are numbered by
+    themselves and follow the rows of the ranges before it.
+    """
+    spark = df.sparkSession
+    df.repartitionByRange(order_col).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    return rows.join(starts, "_range").withColumn("position", F.col("_start") + inside).drop("_range", "_start")
+
+
 def rank_in_group(df: DataFrame, group_cols: Sequence[str], order_col: str,
                   bucket_width: int, out_col: str = "rank",
                   group_total_col: str | None = None,

@@ -83,9 +83,7 @@ def split_status_events(spark: SparkSession, folder: str) -> DataFrame:
                .withColumn("emitted", F.coalesce("emitted", F.lit(0)).cast("bigint"))
                .withColumn("rejected", F.coalesce("rejected", F.lit(0)).cast("bigint"))
                .withColumn("balanced", F.col("emitted") + F.col("rejected") == F.col("counted")))
-    events = msg.split_status_messages(summary).select(F.col("key").cast("string").alias("request_id"),
-                                                       F.col("value").cast("string").alias("event"))
-    return summary.join(events, "request_id")
+    return summary.withColumn("event", msg.split_event())
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

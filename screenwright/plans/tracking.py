@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenwright.functions.times import utc_text
 from screenwright.operators import landing, status
+from screenwright.operators.ranking import numbered
 from screenwright.plans import intake as intake_plans
 from screenwright.plans import messages as message_plans
 from screenwright.session import job_output
@@ -51,15 +53,13 @@ def register_landed_files(spark: SparkSession, folder: str, as_of=None,
                                                     as_of, quiet_seconds), f"{root}/requests")
     admitted = rows.where(F.col("status") == "INITIALIZED")
     last_id = t.request_registry.agg(F.max("id")).first()[0] or 0
-    # A run admits the files landed since the last run: few rows, numbered in one ordered pass.
-    order = Window.orderBy("file_path")
-    additions = (admitted
-                 .select((F.lit(last_id) + F.row_number().over(order)).cast("bigint").alias("id"),
+    additions = (numbered(admitted, "file_path", f"{root}/ordered")
+                 .select((F.lit(last_id) + F.col("position")).cast("bigint").alias("id"),
                          "business_id", "product_id", "file_path", "request_id", "status",
                          F.lit(None).cast("string").alias("current_step")))
     additions.write.mode("append").parquet(registry or f"{root}/registry_additions")
     event = F.struct("business_id", "product_id", "file_path", "request_id",
-                     landing.render_utc(F.col("modified_at")).alias("timestamp"),
+                     utc_text(F.col("modified_at")).alias("timestamp"),
                      F.lit(landing.CREATE).alias("event_type"))
     write_messages(admitted.select(F.encode(F.lit(landing.CREATE), "UTF-8").alias("key"),
                                    F.encode(F.to_json(event), "UTF-8").alias("value")), f"{root}/file_events")

@@ -62,9 +62,13 @@ def test_split_status_events_agree_with_the_written_split(spark, request, scale,
     events = intake.split_status_events(spark, folder)
     assert written.exceptAll(events.select(*cols)).count() == 0
     assert events.select(*cols).exceptAll(written).count() == 0
-    parsed = events.select("emitted", F.get_json_object("event", "$.totalRecords").cast("bigint").alias("t"),
+    parsed = events.select("counted", "rejected", *[
+        F.get_json_object("event", f"$.{field}").cast("bigint").alias(name)
+        for name, field in (("r", "rejectedRecords"), ("t", "totalRecords"))],
                            F.get_json_object("event", "$.source").alias("source"))
-    assert parsed.where((F.col("t") != F.col("emitted")) | (F.col("source") != "ReadAndSplitFileRequest")).count() == 0
+    # the total is that of the record messages: all counted records, with the rejected ones stated beside it
+    assert parsed.where("t <> counted OR r <> rejected").count() == 0
+    assert parsed.where((F.col("source") != "ReadAndSplitFileRequest")).count() == 0
 
 
 def test_strict_split_fails_on_a_footer_mismatch(spark, odd, workdir):
