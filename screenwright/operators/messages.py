@@ -244,7 +244,7 @@ def split_event() -> Column:
     event = F.struct(F.col("business_id").alias("businessId"), F.col("product_id").alias("productId"),
                      F.col("request_id").alias("requestId"), F.col("counted").alias("totalRecords"),
                      F.lit(0).cast("bigint").alias("totalRecordsProcessed"), F.lit(SPLIT_SOURCE).alias("source"),
-                     F.col("declared").alias("declaredRecords"), (F.col("counted") - F.col("emitted")).alias("rejectedRecords"))
+                     F.col("declared").alias("declaredRecords"), F.col("rejected").alias("rejectedRecords"))
     return F.to_json(event)
 
 
