@@ -202,6 +202,11 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if it has at most ``max_rows`` (16 MB)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b), a > b: every node but the smallest with its smallest as (a, b).
 
@@ -251,9 +256,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     possible = _in_tasks(members, "band", block).mapInPandas(_possible_links(least), "a long, b long")
     blobs = connected(possible.where("a > b"))
 
-    nodes = blobs.select(F.col("a").alias("id"), F.col("b").alias("blob")).unionAll(
-        blobs.select(F.col("b").alias("id"), F.col("b").alias("blob"))).distinct()
-    texts = rows.join(nodes, "id").join(classes.select("id", "signature"), "id")
+    nodes = _stored(blobs.select(F.col("a").alias("id"), F.col("b").alias("blob")).unionAll(
+        blobs.select(F.col("b").alias("id"), F.col("b").alias("blob"))).distinct(), "candidates")
+    texts = rows.join(_small(nodes), "id").join(classes.select("id", "signature"), "id")
     found = _in_tasks(texts, "blob", block).mapInPandas(_confirmed_links(least, percent), "a long, b long")
     linked = connected(found.where("a > b")).select(F.col("a").alias("first_id"), F.col("b").alias("root"))
 
