@@ -13,6 +13,7 @@ value per text, the form in which training shards hold them.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for text of ASCII characters only, where the standard library's faster engine can cut.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2 ** 31 - 1)
 MAX_CELLS = 1 << 20
 MAX_KEPT_PIECES = 400_000
@@ -102,12 +105,16 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines()) if a}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, i in self.ranks.items():
-            self.tokens[i] = token
+            tokens[i] = token
+        self.letters = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.pairs = PairRanks(self.ranks)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.split = regex.compile(pattern).findall
+        self.split_any = regex.compile(pattern).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else self.split_any
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
@@ -136,7 +143,7 @@ class Encoder:
         group: list[list[str]] = []
         size = 0
         for i, text in enumerate(texts):
-            group.append(self.split(text))
+            group.append((self.split_ascii if text.isascii() else self.split_any)(text))
             size += len(group[-1])
             if size > 200_000 or i == len(texts) - 1:
                 if len(self.known) > MAX_KEPT_PIECES:
@@ -147,7 +154,11 @@ class Encoder:
                 group, size = [], 0
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = np.frombuffer(ids, "<u4")
+        sizes = self.sizes[tokens]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[tokens] - ends + sizes, sizes)
+        return self.letters[shift + np.arange(len(shift))].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -175,7 +186,8 @@ def codec(spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN):
         own = _encoder(shared.value, pattern)
         return pd.Series([own.decode(x or b"") for x in ids], dtype=object)
 
-    return encode, decode
+    # Declared so, Spark evaluates an encoding once where its result is used several times.
+    return encode.asNondeterministic(), decode
 
 
 def n_tokens(ids: Column) -> Column:

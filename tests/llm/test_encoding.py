@@ -28,6 +28,7 @@ def test_ids_equal_the_library(encoder):
     rng = random.Random(1)
     letters = [chr(c) for c in (*range(300), 0x2028, 0x3000, 0x4E2D, 0x1F600, 0x0301)] + [" "] * 60 + list("etaoin") * 10
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(1500)]
+    texts += ["".join(rng.choices([*map(chr, range(128)), *"  'sx1"], k=40)) for _ in range(500)]
     texts += ["a" * 5000, " " * 300, "ab" * 999, "<|endoftext|>"]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
