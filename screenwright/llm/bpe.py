@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2 ** 31 - 1)
 MAX_CELLS = 1 << 20
-MAX_KEPT_PIECES = 400_000
+MAX_KEPT_PIECES = 200_000
 
 
 class PairRanks:
@@ -178,8 +178,11 @@ def codec(spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN):
         shared = spark.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoder(shared.value, pattern).encode(texts.fillna("").tolist())), dtype=object)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for i in range(0, len(texts), 1000):  # in pieces, which take less memory at a time
+                part = texts.iloc[i:i + 1000].fillna("").tolist()
+                yield pd.Series(list(_encoder(shared.value, pattern).encode(part)), dtype=object)
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
