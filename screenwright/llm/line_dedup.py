@@ -3,7 +3,9 @@
 A line's frequency is relative to its site: the number of the site's pages that
 hold the line, divided by the site's pages. Lines above a ratio are menus,
 notices and banners, and are dropped from every page of that site; the same
-line stays where another site uses it once.
+line stays where another site uses it once. The ratio is low, as a notice may
+be on a few percent of a site's pages only; a least number of pages keeps lines
+that a small site repeats by chance.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def frequent_lines(pages: DataFrame, host: Column, text: Column, max_ratio: float = 0.1,
+def frequent_lines(pages: DataFrame, host: Column, text: Column, max_ratio: float = 0.005,
                    min_pages: int = 5) -> DataFrame:
     """Digests of each site's boilerplate lines: ``host``, ``digests`` (one row per site that has any).
 
@@ -43,7 +45,7 @@ def frequent_lines(pages: DataFrame, host: Column, text: Column, max_ratio: floa
             .groupBy("host").agg(F.sort_array(F.collect_list("digest")).alias("digests")))
 
 
-def drop_frequent_lines(pages: DataFrame, host: Column, text: str = "text", max_ratio: float = 0.1,
+def drop_frequent_lines(pages: DataFrame, host: Column, text: str = "text", max_ratio: float = 0.005,
                         min_pages: int = 5) -> DataFrame:
     """Remove every site's boilerplate lines from its pages.
 

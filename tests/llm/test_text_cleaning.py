@@ -69,3 +69,12 @@ def test_site_boilerplate_is_relative_to_the_site(spark):
                    + [(None, f"Note {i}", 1) for i in range(6)] + [("big", None, 0), ("big", "", 0)])
     assert got == want
     assert drop_frequent_lines(pages.limit(0), F.col("host")).count() == 0
+
+
+def test_line_on_few_percent_of_a_large_site_is_boilerplate(spark):
+    lines = [[f"Story {i}"] + ["Notice"] * (i % 50 == 0) + ["Licence"] * (i % 100 == 1) + ["Refrain"] * (i < 2) for i in range(1000)]
+    rows = [("large", "\n".join(x)) for x in lines] + [("small", f"Notice\nTale {i}") for i in range(2)]
+    pages = spark.createDataFrame(rows, "host string, text string")
+    got = Counter(line for r in drop_frequent_lines(pages, F.col("host")).collect() for line in r.text.split("\n"))
+    assert (got["Notice"], got["Licence"], got["Refrain"]) == (2, 0, 2)
+    assert sum(n for line, n in got.items() if line.startswith(("Story", "Tale"))) == 1002
