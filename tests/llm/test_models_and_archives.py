@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from screenwright.llm.language import in_fold, language_dictionaries, language_of
-from screenwright.llm.language_model import fit_pairs, score_texts, tokens
+from screenwright.llm.language_model import Vocabulary, fit_corpus, fit_pairs, score_texts, tokens
 from screenwright.llm.warc import read_archives, write_archives
 from screenwright.session import job_folder
 
@@ -59,6 +59,20 @@ def test_fitted_pairs_are_normalised_and_learned():
     assert (logs.argmax(axis=1) == (np.arange(6) + 1) % 6).all()
 
 
+def test_tokens_outside_the_most_frequent_learn_from_their_own_pairs(spark):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join(f"{'ab'[i % 2]} {words[i]} {'cd'[i % 2]}" for i in [*range(k, 40), *range(k)]) for k in range(20)]
+    ids = {t: i for i, t in enumerate([b"a", b"b", b"c", b"d", b"", *(w.encode() for w in words)])}
+    model = fit_corpus(spark.createDataFrame([(t,) for t in texts] * 20, "text string"), Vocabulary(ids, alone=5, size=len(ids)))
+    every = np.arange(len(ids))
+    logs = np.array([model.log_probabilities(np.full(len(ids), i), every) for i in every])
+    rare = model.log_probabilities(every, np.full(len(ids), -1))
+    assert np.allclose(np.exp(logs).sum(axis=1) + np.exp(rare), 1, atol=1e-3)
+    even, odd = every[5::2], every[6::2]
+    assert (logs[0, even] > logs[1, even] + 1).all() and (logs[1, odd] > logs[0, odd] + 1).all()
+    assert (logs[even, 2] > logs[even, 3] + 1).all() and (logs[odd, 3] > logs[odd, 2] + 1).all()
+
+
 def test_archives_round_trip(spark):
     large = "é" * 600
     pages = [(1, "http://a/1", large), (2, "http://a/\r\n2", large), (3, None, None), (4, "u", ""), (5, "u", "x"), (6, "u", "x"),
