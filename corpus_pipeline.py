@@ -43,21 +43,26 @@ def _stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Distinct rows of id and text, with a number ``_key`` that rises with the id (null without an id)."""
+    rows = docs.dropDuplicates(["doc_id", "text"]).orderBy("doc_id", F.md5("text"))
+    return rows.withColumn("_key", F.monotonically_increasing_id()).withColumn(
+        "_key", F.when(F.col("doc_id").isNotNull(), F.col("_key")))
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, that with the smallest id.
 
     Rows that repeat both id and text are one document too, as are rows without
-    an id that repeat their text.
+    an id that repeat their text. Different texts under one id are documents of
+    their own.
     """
-    dropped = _stored(spark, near_duplicates(docs).where("not kept").select("doc_id").distinct(), "dropped")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = _stored(spark, docs.groupBy("doc_id").count().where("count > 1").select(
-        F.col("doc_id").alias("_id")), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    columns, key = docs.columns, "doc_id"
+    repeated = _stored(spark, docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        docs, key = _stored(spark, _numbered(docs), "numbered"), "_key"
+    dropped = near_duplicates(docs, key).where("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(_stored(spark, dropped, "dropped"), key, "left_anti").select(*columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, workdir):
     assert all(r.decodes and 4 * r.n_tokens == len(r.tokens) for r in got)
 
 
+def test_texts_under_one_id_are_judged_on_their_own(spark, workdir):
+    rows = [(1, prose(1)), (2, prose(1) + " extra"), (2, prose(2)), (2, prose(2)), (3, prose(3)), (4, prose(2) + " extra"),
+            (None, prose(4)), (None, prose(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_dedup(spark, docs, workdir).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+
+
 def test_stages_take_empty_tables_and_return_their_columns(spark, workdir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
