@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwright.llm.bpe import codec, n_tokens
+from screenwright.llm.collocations import collocations
 from screenwright.llm.decontaminate import find_leaks
 from screenwright.llm.language import in_fold, language_dictionaries, language_of
 from screenwright.llm.language_model import score_texts
 from screenwright.llm.line_dedup import drop_frequent_lines
+from screenwright.llm.line_quality import learn_line_field, quality_of
 from screenwright.llm.near_dedup import near_duplicates
+from screenwright.llm.prefix_trie import prefix_trie, turn_sequences
 from screenwright.llm.quality import clean_documents
 from screenwright.llm.secrets import find_secrets, span_list
 from screenwright.llm.sharding import write_shards
@@ -110,3 +113,33 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     docs = find_leaks(read_table(spark, folder, "documents").select("doc_id", "text"), benchmark_items(spark, folder))
     return docs.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of conversation openings, once groups of twenty conversations have got common first turns.
+
+    A conversation takes up to three first turns, by the CRC-32 of its id, from
+    the first conversation of its group, in place of as many of its own.
+    """
+    own = turn_sequences(read_table(spark, folder, "conversations"))
+    heads = own.where("conv_id % 20 = 0").select(F.col("conv_id").alias("head"), F.slice("turns", 1, 3).alias("first"))
+    n = F.crc32(F.col("conv_id").cast("string")) % 4
+    joined = own.withColumn("n", n.cast("int")).join(heads, F.expr("conv_id - conv_id % 20") == F.col("head"), "left")
+    opening = F.when(F.col("first").isNotNull(), F.slice("first", F.lit(1), F.col("n"))).otherwise(F.slice("turns", 1, 0))
+    rest = F.slice("turns", F.col("n") + 1, F.size("turns"))
+    return prefix_trie(joined.select("conv_id", F.concat(opening, rest).alias("turns")))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words stand together most often."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def document_ratings(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """Quality of every document as the labels mark it; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    field = learn_line_field(docs.where(~held_out).join(labels, "doc_id"), F.col("quality"))
+    rated = docs.select("doc_id", held_out.alias("held_out"), quality_of(spark, field).asNondeterministic()("text").alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= least).cast("int"))
