@@ -317,7 +317,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, total: int, min_count: i
         found = np.sort(np.array([bytes(r.key) for r in sample], dtype=KEY))
         cuts = np.unique(found[np.linspace(0, len(found), ranges, endpoint=False).astype(int)[1:]]) if len(found) else cuts
     shards = docs.mapInPandas(_range_automata(frequent, cuts), "range int, automaton binary")
-    united = shards.groupBy("range").applyInPandas(_united(min_count), "phrase array<long>, f long")
+    united = shards.repartition(max(1, ranges), "range").groupBy("range").applyInPandas(_united(min_count), "phrase array<long>, f long")
     return united.groupBy("phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
 
 

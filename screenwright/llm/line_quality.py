@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenwright.session import job_folder
@@ -150,21 +150,22 @@ class LineField:
         return np.clip(out, 0, 1)
 
 
-def learn_line_field(docs: DataFrame, label: Column, text: str = "text", max_docs: int = 4000,
+def learn_line_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_docs: int = 4000,
                      max_chars: int = 20_000) -> LineField | None:
-    """Fit a field on a bounded sample of labelled documents.
+    """Fit a field on a bounded sample of labelled documents; ``labels`` has ``key`` and ``label``.
 
     Of each label, the ``max_docs`` / 2 distinct texts with the lowest hash are
-    taken, each up to ``max_chars`` characters. Rows without text or with a label
-    other than 0 and 1 teach nothing; None if a label has no text at all.
+    taken, each up to ``max_chars`` characters. Only hashes meet the labels, so no
+    texts are shuffled. Rows without text or with a label other than 0 and 1
+    teach nothing; None if a label has no text at all.
     """
-    labelled = docs.select(label.cast("int").alias("label"), F.col(text).alias("text")).where(
-        F.col("label").isin(0, 1) & (F.length("text") > 0)).withColumn("h", F.xxhash64("text"))
-    folder = job_folder(docs.sparkSession, "quality-sample")
-    labelled.select("label", "h").distinct().write.parquet(folder)
-    hashes = docs.sparkSession.read.parquet(folder)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("h")).where(F.length("text") > 0)
+    known = labels.select(F.col(key).alias("key"), F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    hashes = texts.select("key", "h").join(known, "key").groupBy("label", "h").agg(F.min("key").alias("key"))
     picked = [hashes.where(F.col("label") == k).orderBy("h").limit(max_docs // 2) for k in (0, 1)]
-    rows = labelled.join(picked[0].unionAll(picked[1]), ["label", "h"]).groupBy("label", "h").agg(
+    folder = job_folder(docs.sparkSession, "quality-sample")
+    picked[0].unionAll(picked[1]).write.parquet(folder)
+    rows = texts.join(docs.sparkSession.read.parquet(folder), ["key", "h"]).groupBy("label", "h").agg(
         F.min(F.substring("text", 1, max_chars)).alias("text")).collect()
     rows.sort(key=lambda r: (r.h, r.label))
     if len({r.label for r in rows}) < 2:

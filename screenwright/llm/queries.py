@@ -139,7 +139,7 @@ def document_ratings(spark: SparkSession, folder: str, least: float = 0.3) -> Da
     """Quality of every document as the labels mark it; a fifth of the documents is held out from learning."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 5, 0)
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    field = learn_line_field(docs.where(~held_out).join(labels, "doc_id"), F.col("quality"))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    field = learn_line_field(docs.where(~held_out), labels)
     rated = docs.select("doc_id", held_out.alias("held_out"), quality_of(spark, field).asNondeterministic()("text").alias("score"))
     return rated.withColumn("predicted", (F.col("score") >= least).cast("int"))

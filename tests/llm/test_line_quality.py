@@ -50,7 +50,7 @@ def test_held_out_documents_and_odd_rows(spark, medium, odd):
 
 
 def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "x", 1), (2, None, 0), (3, "", None)], "doc_id long, text string, quality int")
-    field = learn_line_field(docs, F.col("quality"))
+    docs = spark.createDataFrame([(1, "x", 1), (2, None, 0), (3, "", None)], "doc_id long, text string, label int")
+    field = learn_line_field(docs, docs)
     assert field is None
     assert {r[0] for r in docs.select(quality_of(spark, field)("text")).collect()} == {0.5}
