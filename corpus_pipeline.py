@@ -75,10 +75,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
-    encode, decode = codec(spark, rank_file())
-    encoded = docs.select("doc_id", "lang", "source", "text", encode("text").alias("tokens"))
-    exact = decode("tokens") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", n_tokens(F.col("tokens")).alias("n_tokens"), "tokens",
+    _, _, both = codec(spark, rank_file())
+    encoded = docs.select("doc_id", "lang", "source", "text", both("text").alias("r"))
+    exact = F.col("r.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", n_tokens(F.col("r.tokens")).alias("n_tokens"), "r.tokens",
                           exact.alias("decodes"))
 
 

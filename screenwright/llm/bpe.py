@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2 ** 31 - 1)
 MAX_CELLS = 1 << 20
-MAX_KEPT_PIECES = 200_000
+LONG_PIECE = 512
+#: Pieces kept from text to text, in bytes of letters and ids; the tables around them take about as much again per piece.
+MAX_KEPT_BYTES = 4 << 20
 
 
 class PairRanks:
@@ -100,6 +102,36 @@ def merge_rows(rows: np.ndarray, pairs: PairRanks) -> list[bytes]:
     return done
 
 
+def merge_long_row(row: np.ndarray, pairs: PairRanks) -> bytes:
+    """Packed token ids of one long row of byte ids.
+
+    The result is that of merging the leftmost pair of minimum rank again and
+    again, but a round merges all places of that pair. If a merge makes a pair of
+    lower rank, the round ends there, so that this pair is next.
+    """
+    ranks = pairs(row[:-1], row[1:])
+    while len(ranks) and (best := ranks.min()) != NO_RANK:
+        at = np.flatnonzero(ranks == best)
+        begins = np.concatenate([[True], np.diff(at) != 1])
+        at = at[(at - at[begins][np.cumsum(begins) - 1]) % 2 == 0]  # of places that overlap, every other one
+        while True:
+            merged = row.copy()
+            merged[at] = best
+            merged = np.delete(merged, at + 1)
+            here = at - np.arange(len(at))
+            left = pairs(merged[np.maximum(here - 1, 0)], np.where(here > 0, best, -1))
+            right = pairs(np.full(len(at), best), np.where(at + 2 < len(row), row[np.minimum(at + 2, len(row) - 1)], -1))
+            lower = np.flatnonzero(np.minimum(left, right) < best)
+            if not len(lower) or lower[0] == len(at) - 1:
+                break
+            at = at[:lower[0] + 1]
+        row, ranks = merged, np.delete(ranks, at)
+        before, after = here[here > 0] - 1, here[here < len(row) - 1]
+        ranks[before] = pairs(row[before], row[before + 1])
+        ranks[after] = pairs(row[after], row[after + 1])
+    return row.astype("<u4").tobytes()
+
+
 class Encoder:
     """Encodes and decodes with the ranks of one rank file (lines of base64 token and rank)."""
 
@@ -116,14 +148,18 @@ class Encoder:
         self.split_any = regex.compile(pattern).findall
         self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall if pattern == SPLIT_PATTERN else self.split_any
         self.known: dict[str, bytes] = {}
+        self.kept_bytes = 0
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces not seen before, bucketed by the next power of two of their length."""
         buckets: dict[int, list[str]] = {}
         for piece in pieces:
             raw = piece.encode()
+            self.kept_bytes += 5 * len(raw)
             if raw in self.ranks:
                 self.known[piece] = self.ranks[raw].to_bytes(4, "little")
+            elif len(raw) > LONG_PIECE:
+                self.known[piece] = merge_long_row(self.byte_ids[np.frombuffer(raw, np.uint8)], self.pairs)
             else:
                 buckets.setdefault(len(raw).bit_length(), []).append(piece)
         for bits, bucket in buckets.items():
@@ -138,6 +174,10 @@ class Encoder:
                 rows[np.arange(width) >= sizes[:, None]] = -1
                 self.known.update(zip(part, merge_rows(rows, self.pairs)))
 
+    def forget(self) -> None:
+        """Give back the memory of the pieces kept so far."""
+        self.known, self.kept_bytes = {}, 0
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text; texts are taken in groups so that new pieces meet in one matrix."""
         group: list[list[str]] = []
@@ -145,9 +185,9 @@ class Encoder:
         for i, text in enumerate(texts):
             group.append((self.split_ascii if text.isascii() else self.split_any)(text))
             size += len(group[-1])
-            if size > 200_000 or i == len(texts) - 1:
-                if len(self.known) > MAX_KEPT_PIECES:
-                    self.known.clear()
+            if size > 100_000 or i == len(texts) - 1:
+                if self.kept_bytes > MAX_KEPT_BYTES:
+                    self.forget()
                 self._learn(set().union(*group).difference(self.known))
                 for pieces in group:
                     yield b"".join(map(self.known.__getitem__, pieces))
@@ -167,30 +207,42 @@ def _encoder(rank_file: bytes, pattern: str) -> Encoder:
 
 
 def codec(spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN):
-    """Functions (encode, decode) on columns for the rank file at ``rank_path``.
+    """Functions (encode, decode, both) on columns for the rank file at ``rank_path``.
 
     ``encode`` turns a text column into binary token ids and ``decode`` turns
-    those back into the text's UTF-8 bytes. A null text counts as empty, and an
-    empty text has no tokens. No special tokens are recognised. A rank file is a
-    few megabytes at most; the driver reads it and broadcasts it once.
+    those back into the text's UTF-8 bytes. ``both`` gives a struct of the
+    ``tokens`` and of what they ``decode`` to in one step, which takes one Python
+    worker per core where two functions take two. A null text counts as empty,
+    and an empty text has no tokens. No special tokens are recognised. A rank file
+    is a few megabytes at most; the driver reads it and broadcasts it once.
     """
     with open(rank_path, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[tuple[Encoder, list[bytes]]]:
+        own = _encoder(shared.value, pattern)
+        for texts in batches:
+            for i in range(0, len(texts), 500):  # in pieces, which take less memory at a time
+                yield own, list(own.encode(texts.iloc[i:i + 500].fillna("").tolist()))
+        own.forget()
+
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            for i in range(0, len(texts), 1000):  # in pieces, which take less memory at a time
-                part = texts.iloc[i:i + 1000].fillna("").tolist()
-                yield pd.Series(list(_encoder(shared.value, pattern).encode(part)), dtype=object)
+        for _, ids in encoded(batches):
+            yield pd.Series(ids, dtype=object)
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
         own = _encoder(shared.value, pattern)
         return pd.Series([own.decode(x or b"") for x in ids], dtype=object)
 
+    @F.pandas_udf("tokens binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for own, ids in encoded(batches):
+            yield pd.DataFrame({"tokens": ids, "decoded": [own.decode(x) for x in ids]}, dtype=object)
+
     # Declared so, Spark evaluates an encoding once where its result is used several times.
-    return encode.asNondeterministic(), decode
+    return encode.asNondeterministic(), decode, both.asNondeterministic()
 
 
 def n_tokens(ids: Column) -> Column:

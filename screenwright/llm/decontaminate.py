@@ -43,16 +43,25 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(grams & {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)}) / len(grams)
 
 
+class Benchmark:
+    """What scores depend on, taken over all items: rarity of every term, mean and largest length."""
+
+    def __init__(self, items: list[tuple[int, str, str]]):
+        found = [Counter(plain_words(f"{q} {a}")) for _, q, a in items]
+        sizes = [sum(c.values()) for c in found]
+        self.mean, self.longest = max(1.0, sum(sizes) / max(1, len(sizes))), max(sizes, default=1)
+        spread = Counter(t for c in found for t in c)
+        self.rarity = {t: math.log(1 + (len(found) - n + 0.5) / (n + 0.5)) for t, n in spread.items()}
+
+
 class ItemIndex:
     """BM25 postings of test items (id, question, answer), and each term's largest weight per block of items."""
 
-    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str, str]], whole: Benchmark, k1: float = 1.2, b: float = 0.75):
         self.items = [(i, plain_words(q), plain_words(a)) for i, q, a in items]
         counts = [Counter(q + a) for _, q, a in self.items]
         sizes = [sum(c.values()) for c in counts]
-        mean = max(1.0, sum(sizes) / max(1, len(sizes)))
-        spread = Counter(t for c in counts for t in c)
-        rarity = {t: math.log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for t, n in spread.items()}
+        rarity, mean = whole.rarity, whole.mean
         lists: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         for i, (count, size) in enumerate(zip(counts, sizes)):
             weights = {t: rarity[t] * n * (k1 + 1) / (n + k1 * (1 - b + b * size / mean)) for t, n in count.items()}
@@ -72,7 +81,7 @@ class ItemIndex:
         self.firsts = np.cumsum(self.lengths) - self.lengths
         self.blocks = np.array([k for m in maxima for k in m], dtype=np.int64)
         self.block_most = np.array([w for m in maxima for w in m.values()])
-        self.window = 2 * max(sizes, default=1)
+        self.window = 2 * whole.longest
 
     def search(self, terms: list[int], bounds: np.ndarray, least: float) -> list[tuple[int, float]]:
         """All items whose score for the distinct ``terms`` is ``least`` or more; ``bounds`` are the block sums."""
@@ -97,7 +106,7 @@ class ItemIndex:
                     if at < len(self.holders[t]) and self.holders[t][at] == item:
                         score += self.weights[t][at]
                 if score >= least:
-                    found.append((item, score))
+                    found.append((item, round(score, 9)))
             for c in cursors:
                 if c[0] < following:
                     c[1] = bisect_left(self.holders[c[2]], following, c[1])
@@ -155,16 +164,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", least: flo
     ``answer``; empty for a null or empty text. Null questions and answers count
     as empty, items without words are left out, and repeated items are each reported.
 
-    An index is broadcast, so it holds ``items_per_index`` items at most on
-    average; a larger benchmark gets several, and every document asks them all.
+    The benchmark is gathered on the driver and broadcast: it is a text of a few
+    megabytes, whatever the size of the corpus. An index holds ``items_per_index``
+    items at most; a larger benchmark gets several, and every document asks them
+    all. Scores rest on the whole benchmark and don't depend on that number.
     """
     wanted = items.select("item_id", F.coalesce("question", F.lit("")).alias("q"), F.coalesce("answer", F.lit("")).alias("a"))
-    parts = max(1, math.ceil(wanted.count() / items_per_index))
+    rows = sorted((r for r in map(tuple, wanted.collect()) if plain_words(f"{r[1]} {r[2]}")), key=repr)
+    whole = Benchmark(rows)
     kind = "array<struct<item_id:long,score:double,question:double,answer:double>>"
     found = [F.array().cast(kind)]
-    for part in range(parts):
-        rows = wanted.where(F.pmod(F.xxhash64("item_id", "q"), F.lit(parts)) == part).collect()
-        own = ItemIndex(sorted((r for r in map(tuple, rows) if plain_words(r[1] + " " + r[2])), key=repr))
+    for start in range(0, max(1, len(rows)), items_per_index):
+        own = ItemIndex(rows[start:start + items_per_index], whole)
         search = _search(docs.sparkSession.sparkContext.broadcast(own), least, min_question, min_answer)
         found.append(F.pandas_udf(search, kind)(text))
     return docs.withColumn("leaks", F.concat(*found))

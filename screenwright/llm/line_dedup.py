@@ -6,6 +6,10 @@ notices and banners, and are dropped from every page of that site; the same
 line stays where another site uses it once. The ratio is low, as a notice may
 be on a few percent of a site's pages only; a least number of pages keeps lines
 that a small site repeats by chance.
+
+Copies of a page repeat all its lines, which makes none of them boilerplate.
+Pages of equal text therefore count once, and a page that consists of frequent
+lines for the most part is taken for a copy of others and left whole.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenwright.llm.words import WORD
+from screenwright.llm.words import WORD, words
 from screenwright.session import job_folder
 
 
@@ -30,15 +34,15 @@ def frequent_lines(pages: DataFrame, host: Column, text: Column, max_ratio: floa
                    min_pages: int = 5) -> DataFrame:
     """Digests of each site's boilerplate lines: ``host``, ``digests`` (one row per site that has any).
 
-    A line counts once per page, and lines without words never count. A null
-    host is a site of its own. A site of P pages with L lines each has at most
+    A line counts once per distinct page text, and lines without words never
+    count. A null host is a site of its own. A site of P pages with L lines each has at most
     L / ``max_ratio`` such lines, so a row stays small however large the site.
     """
-    page = pages.select(host.alias("host"), F.array_distinct(
+    page = pages.select(host.alias("host"), F.xxhash64(text).alias("page"), F.array_distinct(
         F.filter(_lines(text), lambda x: x.rlike(WORD))).alias("lines"))
-    totals = page.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    held = (page.select("host", F.explode("lines").alias("line"))
-            .groupBy("host", _digest(F.col("line")).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    totals = page.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    held = (page.select("host", "page", F.explode("lines").alias("line"))
+            .groupBy("host", _digest(F.col("line")).alias("digest")).agg(F.count_distinct("page").alias("n"))
             .where(F.col("n") >= min_pages))
     return (held.join(totals.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
             .where(F.col("n") > F.col("pages") * max_ratio)
@@ -46,9 +50,12 @@ def frequent_lines(pages: DataFrame, host: Column, text: Column, max_ratio: floa
 
 
 def drop_frequent_lines(pages: DataFrame, host: Column, text: str = "text", max_ratio: float = 0.005,
-                        min_pages: int = 5) -> DataFrame:
+                        min_pages: int = 5, copied_words: int = 50) -> DataFrame:
     """Remove every site's boilerplate lines from its pages.
 
+    A page keeps all its lines if those to drop are more than half of it and have
+    ``copied_words`` words or more: it is a copy of other pages then.
+
     Returns all rows of ``pages`` with ``text`` cleaned and a column
     ``n_dropped_lines`` added (replaced if present). Null texts stay null, and
     a page that held nothing but boilerplate keeps its row with what is left.
@@ -71,7 +78,13 @@ def drop_frequent_lines(pages: DataFrame, host: Column, text: str = "text", max_
     joined = joined.withColumn("_lines", all_lines)
     kept = F.filter("_lines", lambda x: ~F.array_contains(F.col("_digests"), _digest(x)))
     joined = joined.withColumn("_kept", kept)
-    dropped = F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0))
-    cleaned = F.when(dropped > 0, F.array_join("_kept", "\n")).otherwise(raw)
+    joined = joined.withColumn("_clean", F.array_join("_kept", "\n"))
+    goes = F.filter("_lines", lambda x: F.array_contains(F.col("_digests"), _digest(x)))
+    copied = (2 * F.length("_clean") < F.length(raw)) & (F.length(raw) > 2 * copied_words) & (
+        F.size(words(F.array_join(goes, "\n"))) >= copied_words)
+    dropped = F.when(copied, F.lit(0)).otherwise(F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
+    joined = joined.withColumn("_dropped", dropped)
+    dropped = F.col("_dropped")
+    cleaned = F.when(dropped > 0, F.col("_clean")).otherwise(raw)
     return joined.select(*[(cleaned if c == text else F.col("_row")[c]).alias(c) for c in columns],
                          dropped.cast("long").alias("n_dropped_lines"))

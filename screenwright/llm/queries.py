@@ -45,10 +45,10 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
-    encode, decode = codec(spark, rank_file())
-    docs = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("tokens"))
-    return docs.select("doc_id", n_tokens(F.col("tokens")).alias("n_tokens"),
-                       F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
+    _, _, both = codec(spark, rank_file())
+    docs = read_table(spark, folder, "documents").select("doc_id", both("text").alias("r"))
+    return docs.select("doc_id", n_tokens(F.col("r.tokens")).alias("n_tokens"), F.sha2("r.tokens", 256).alias("ids_sha256"),
+                       F.sha2("r.decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

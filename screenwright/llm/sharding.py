@@ -78,7 +78,11 @@ def assign_shards(rows: DataFrame, key: Column, size: Column, max_bytes: int) ->
 
 
 def write_shards(rows: DataFrame, key: Column, size: Column, max_bytes: int, out: str) -> DataFrame:
-    """Write the rows as one Parquet folder per shard under ``out`` and return them read back."""
+    """Write the rows as one Parquet folder per shard under ``out`` and return them read back.
+
+    There are as many tasks as full shards would take twice over, so that a task writes about one shard.
+    """
     placed = assign_shards(rows, key, size, max_bytes)
-    placed.repartition("shard").write.partitionBy("shard").parquet(out)
+    tasks = math.ceil(2 * (rows.agg(F.sum(size)).first()[0] or 0) / max_bytes) + 1
+    placed.repartition(tasks, "shard").write.partitionBy("shard").parquet(out)
     return rows.sparkSession.read.schema(placed.schema).parquet(out)

@@ -32,6 +32,24 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, workdir):
     assert all(r.decodes and 4 * r.n_tokens == len(r.tokens) for r in got)
 
 
+def test_one_whole_text_of_every_group_of_copies_stays(spark, workdir):
+    def page(seed):
+        return [prose(100 * seed + k, 1) for k in range(12)]
+
+    same, edited = page(7), page(8)
+    rows = [(i, "\n".join(same), "en", "site", 0) for i in range(6)]
+    rows += [(10 + i, "\n".join([*edited[:i], edited[i].replace("word", "term", 1), *edited[i + 1:]]), "en", "site", 0) for i in range(6)]
+    rows += [(100 + i, "\n".join(page(20 + i)), "en", "site", 0) for i in range(200)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.read.parquet(f"{workdir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, workdir)
+    got = {r.doc_id: r.text for r in docs.collect()}
+    assert set(got) == {0, 10, *range(100, 300)} and got == {r[0]: r[1] for r in rows if r[0] in got}
+
+
 def test_texts_under_one_id_are_judged_on_their_own(spark, workdir):
     rows = [(1, prose(1)), (2, prose(1) + " extra"), (2, prose(2)), (2, prose(2)), (3, prose(3)), (4, prose(2) + " extra"),
             (None, prose(4)), (None, prose(4))]

@@ -78,3 +78,15 @@ def test_line_on_few_percent_of_a_large_site_is_boilerplate(spark):
     got = Counter(line for r in drop_frequent_lines(pages, F.col("host")).collect() for line in r.text.split("\n"))
     assert (got["Notice"], got["Licence"], got["Refrain"]) == (2, 0, 2)
     assert sum(n for line, n in got.items() if line.startswith(("Story", "Tale"))) == 1002
+
+
+def test_copied_pages_stay_whole(spark):
+    pages = []
+    for i in range(6):  # exact copies, and copies with a changed line each
+        lines = [f"Line {k} of a page that was copied to other places of this site." for k in range(10)]
+        pages += ["\n".join(lines).upper(), "\n".join([*lines[:i], f"Changed {i}", *lines[i + 1:], "Notice"])]
+    rows = [("site", p) for p in pages] + [("site", f"Story {i} of many others\nNotice") for i in range(200)]
+    table = spark.createDataFrame(rows, "host string, text string")
+    got = Counter(r.text for r in drop_frequent_lines(table, F.col("host")).collect())
+    assert all(got[p] == pages.count(p) for p in pages)
+    assert sum(n for text, n in got.items() if text.startswith("Story") and "Notice" not in text) == 200
