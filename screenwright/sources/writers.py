@@ -38,14 +38,24 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder has been written (a Hadoop file-system check on the driver)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a table folder has been written."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever storage it lies."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def export_csv_batches(rows: DataFrame, root: str) -> None:
     """Write export rows as CSV with a header, one folder per (request, batch).
 
