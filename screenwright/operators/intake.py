@@ -214,21 +214,26 @@ def quarantine_bad_records(lines: DataFrame, product_config: DataFrame,
                     "field_count", reason.alias("reason"), "line"))
 
 
-def preview_records(lines: DataFrame, product_config: DataFrame, per_file: int = 5,
-                    block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+def preview_records(lines: DataFrame, product_config: DataFrame, per_file: int = 5) -> DataFrame:
     """The first ``per_file`` valid records of each configured file.
 
-    ``row_number() <= n`` is planned as a partial group limit before the
-    shuffle, so each task forwards at most n rows per file.
+    They are picked by offset: ``row_number() <= n`` is planned as a partial group
+    limit before the shuffle, so each task forwards at most n rows per file. Only
+    the lines before the picked ones are then counted, to number these.
     """
     files = configured_files(lines, product_config).select("file_path", "field_length")
-    recs = numbered_records(lines, block_bytes, files) \
-        .withColumn("fields", split_fields(F.col("line"))) \
-        .where(F.size("fields") == F.col("field_length"))
-    first = Window.partitionBy("file_path").orderBy("record_number")
-    return (recs.withColumn("_rn", F.row_number().over(first))
-            .where(F.col("_rn") <= per_file)
-            .select("file_path", F.col("record_number").cast("bigint").alias("record_number"), "fields"))
+    valid = (record_lines(lines).join(files, "file_path").withColumn("fields", split_fields(F.col("line")))
+             .where(F.size("fields") == F.col("field_length")))
+    first = Window.partitionBy("file_path").orderBy("byte_offset")
+    picked = (valid.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= per_file)
+              .select("file_path", "byte_offset", "fields"))
+    ends = picked.groupBy("file_path").agg(F.collect_set("byte_offset").alias("_picked"))
+    later = F.filter("_picked", lambda x: x > F.col("_offset"))
+    numbers = (lines.select("file_path", F.col("byte_offset").alias("_offset")).join(ends, "file_path")
+               .where(F.col("_offset") < F.array_max("_picked"))
+               .select("file_path", F.explode(later).alias("byte_offset"))
+               .groupBy("file_path", "byte_offset").agg(F.count(F.lit(1)).cast("bigint").alias("record_number")))
+    return picked.join(numbers, ["file_path", "byte_offset"]).select("file_path", "record_number", "fields")
 
 
 def inspect_file_headers(lines: DataFrame) -> DataFrame:

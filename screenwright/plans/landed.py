@@ -9,7 +9,7 @@ from screenwright.operators.landed import REQUEST_COLUMNS, landed_records, lande
 from screenwright.operators.status import output_folder
 from screenwright.session import job_output
 from screenwright.sources.tables import Tables
-from screenwright.sources.writers import export_csv_batches, read_batches, table_exists, write_batch
+from screenwright.sources.writers import export_csv_batches, next_batch, read_batches, write_batch
 
 PARTITION_COPIES = {"p_business": "business_id", "p_product": "product_id", "p_request": "request_id"}
 RECORDS_PER_FILE = 100_000
@@ -26,12 +26,11 @@ def screen_landed_files(spark: SparkSession, folder: str, out: str | None = None
     broke off is repeated under its old number and replaces what it had written.
     """
     t, root = Tables(spark, folder), job_output(spark, out, "landed")
-    registry, run = f"{root}/registry", 0
+    registry = f"{root}/registry"
+    run = next_batch(spark, registry)
     requests = landed_requests(t.file_lines, t.request_registry, t.product_config)
-    if table_exists(spark, registry):
-        done = read_batches(spark, registry)
-        run = (done.agg(F.max("batch_id")).first()[0] or 0) + 1
-        requests = requests.join(done.select("file_path"), "file_path", "left_anti")
+    if run:
+        requests = requests.join(read_batches(spark, registry).select("file_path"), "file_path", "left_anti")
     write_batch(requests, f"{root}/file_report", run)
     requests = read_batches(spark, f"{root}/file_report").where(F.col("batch_id") == run).drop("batch_id")
     if not requests.isEmpty():

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from screenwright.operators import intake, messages as msg, rescreening
 from screenwright.plans import intake as intake_plans, messages as message_plans
 from screenwright.session import job_output
 from screenwright.sources.messages import MESSAGE_TYPE, stream_table, write_messages
 from screenwright.sources.tables import Tables, table_path
-from screenwright.sources.writers import save_table
+from screenwright.sources.writers import next_batch, read_batches, save_table, table_exists, write_batch
 from screenwright.streaming import archive
+from screenwright.streaming.results import ResultStore, store_batch
 
 
 def reconcile_screened_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -27,16 +29,25 @@ def reconcile_screened_records(spark: SparkSession, folder: str, out: str | None
     return found.drop("sent")
 
 
-def rescreen_stored_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def rescreen_stored_records(spark: SparkSession, folder: str, out: str | None = None,
+                            store: str | None = None) -> DataFrame:
     """Stored records with hits to add or to withdraw after a change of the risk list.
 
-    The corrected records are published to ``record_topic`` under ``out``, where
-    the result store picks them up as their latest copies.
+    The corrected records are published to ``record_topic`` under ``out`` and go
+    into the result store at ``store`` (by default one under ``out``) as the
+    records' latest copies. Another run with the same ``out`` knows them and
+    finds only later changes.
     """
     t = Tables(spark, folder)
     root = job_output(spark, out, "rescreen")
-    changes = save_table(rescreening.rescreen_stored_records(t.record_messages, t.risk_list), f"{root}/changes")
-    write_messages(rescreening.rescreened_messages(changes), f"{root}/record_topic")
+    topic, messages, run = f"{root}/record_topic", t.record_messages, next_batch(spark, f"{root}/changes")
+    if table_exists(spark, topic):
+        messages = messages.unionByName(spark.read.schema(MESSAGE_TYPE).parquet(topic))
+    write_batch(rescreening.rescreen_stored_records(messages, t.risk_list), f"{root}/changes", run)
+    changes = read_batches(spark, f"{root}/changes").where(F.col("batch_id") == run).drop("batch_id")
+    write_messages(rescreening.rescreened_messages(changes), topic)
+    # the store's stream numbers its batches from 0, so that -1 holds the corrections, all of them each time
+    store_batch(ResultStore(store or f"{root}/store"), spark.read.schema(MESSAGE_TYPE).parquet(topic), -1)
     return changes.drop("r")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from screenwright.operators import intake, screening
 from screenwright.session import job_output
 from screenwright.sources.tables import Tables
-from screenwright.sources.writers import save_table
+from screenwright.sources.writers import save_table, write_json_results
 
 
 def settle_screening_attempts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +32,19 @@ def open_screening_cases(spark: SparkSession, folder: str, out: str | None = Non
     return save_table(rows, f"{job_output(spark, out, 'cases')}/routed", partition_cols=["route"])
 
 
+def screen_and_resolve_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Screened records: named fields, risk details and a hit flag for every registered record.
+
+    Under ``out`` they are saved as the table ``screened`` and written as JSON
+    objects, one a line, under ``json/request_id=<id>``.
+    """
+    t, root = Tables(spark, folder), job_output(spark, out, "screened")
+    records = intake.named_records(t.file_lines, t.request_registry)
+    saved = save_table(screening.screened_records(records, t.screening_responses, t.risk_list), f"{root}/screened")
+    write_json_results(saved.select("request_id", "record_number", screening.screened_record_json().alias("line")), f"{root}/json")
+    return saved
+
+
 def screen_names_against_list(spark: SparkSession, folder: str) -> DataFrame:
     """Exact (normalized) name screening of every registered record."""
     t = Tables(spark, folder)
@@ -89,6 +102,31 @@ SELECT e.request_id, e.record_number, e.position::INTEGER AS position, e.risk_id
 FROM e LEFT JOIN risk_list k ON k.risk_id = e.risk_id
 """
 
+SCREENED_RECORDS_SQL = """
+WITH l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+rec AS (SELECT r.request_id, l.idx AS record_number, l.file_path, string_split(l.line, '|') AS f
+        FROM request_registry r JOIN l ON l.file_path = r.file_path
+        WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = 13),
+s AS (SELECT * FROM (""" + SETTLED_ATTEMPTS_SQL + """) WHERE outcome = 'ok'),
+e AS (SELECT request_id, record_number, unnest(risk_ids) AS risk_id, unnest(generate_series(0, len(risk_ids) - 1)) AS position
+      FROM s WHERE len(risk_ids) > 0),
+d AS (SELECT e.request_id, e.record_number,
+             list({'name': k.name, 'nationality': k.nationality, 'reason': k.reason,
+                   'risk_score': (CASE WHEN k.risk_id IS NULL THEN 0 ELSE k.risk_score END)::INTEGER} ORDER BY position) AS risks
+      FROM e LEFT JOIN risk_list k ON k.risk_id = e.risk_id GROUP BY 1, 2)
+SELECT rec.request_id, rec.record_number::BIGINT AS record_number, regexp_extract(rec.file_path, '[^/]*$') AS file_name,
+       13::INTEGER AS field_length,
+       {'id': f[1], 'name': f[2], 'phone': f[3], 'address': f[4], 'dob': f[5], 'ssn': f[6], 'occupation': f[7], 'income': f[8],
+        'risk_score': f[9], 'transaction_amount': f[10], 'country': f[11], 'email': f[12], 'status': f[13]} AS data,
+       CASE WHEN d.risks IS NOT NULL THEN d.risks WHEN s.risk_ids IS NOT NULL THEN [] END AS risks,
+       d.risks IS NOT NULL AS hit
+FROM rec LEFT JOIN s ON s.request_id = rec.request_id AND s.record_number = rec.record_number
+LEFT JOIN d ON d.request_id = rec.request_id AND d.record_number = rec.record_number
+"""
+
 NAME_SCREENING_SQL = """
 WITH l AS (
   SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,

@@ -38,6 +38,12 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return reader.load(path)
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The batch id after the last one in a table written by :func:`write_batch` (0 for a new table)."""
+    last = read_batches(spark, path).agg(F.max("batch_id")).first()[0] if table_exists(spark, path) else None
+    return 0 if last is None else last + 1
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -26,13 +26,17 @@ def archive_schema(spark: SparkSession) -> T.StructType:
 
 
 def archive_batch(spark: SparkSession, out: str, batch: DataFrame, batch_id: int) -> None:
-    """Write one micro-batch; a message that an earlier batch has archived is left out."""
+    """Write one micro-batch; a message that an earlier batch has archived is left out.
+
+    Earlier messages are known by a small table of their ids, so the archive itself is never read here.
+    """
     write_batch(dead_letters(batch), f"{out}/dead_letters", batch_id)
     rows = archive_rows(batch)
-    if table_exists(spark, f"{out}/archive"):
-        earlier = read_archive(spark, out, before=batch_id).select(*MESSAGE_ID).distinct()
-        rows = rows.join(earlier, MESSAGE_ID, "left_anti")
+    if table_exists(spark, f"{out}/archived_ids"):
+        earlier = read_batches(spark, f"{out}/archived_ids").where(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
     write_batch(rows.select(*ARCHIVE_COLUMNS), f"{out}/archive", batch_id, fmt="json")
+    write_batch(batch.select(*MESSAGE_ID).distinct(), f"{out}/archived_ids", batch_id)
 
 
 def start_archive(spark: SparkSession, messages: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
@@ -42,8 +46,7 @@ def start_archive(spark: SparkSession, messages: DataFrame, out: str, available_
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_archive(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The archived rows, of all micro-batches or those before one."""
+def read_archive(spark: SparkSession, out: str) -> DataFrame:
+    """The archived rows of all micro-batches."""
     schema = T.StructType([*archive_schema(spark).fields, T.StructField("batch_id", T.LongType())])
-    rows = read_batches(spark, f"{out}/archive", schema, "json")
-    return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*ARCHIVE_COLUMNS)
+    return read_batches(spark, f"{out}/archive", schema, "json").select(*ARCHIVE_COLUMNS)

@@ -17,6 +17,7 @@ from screenwright.functions.messages import parse_json_value, routable_request,
 from screenwright.operators.results import flatten_results
 from screenwright.sources.writers import read_batches, write_batch
 
+RECORDS_PER_FILE = 100_000
 ENRICHED_COLUMNS = ["request_id", "business_id", "product_id", "record_number", "total_records", "raw_text",
                     "post_filter_applied", "hit_index", "match_id", "matchable_item_id", "decision"]
 
@@ -40,7 +41,8 @@ def enriched_batch(root: str, lines: DataFrame, batch_id: int) -> None:
         F.col("v").alias("r"),
         F.struct(F.lit(batch_id).alias("batch"), "source_file", "_split", "_row").alias("copy_order"))
     flat = flatten_results(kept, carry=("copy_order",))
-    write_batch(flat, f"{root}/results", batch_id)
+    write_batch(flat.withColumn("p_request", F.col("request_id")), f"{root}/results", batch_id, ["p_request"],
+                spread=[F.floor(F.col("record_number") / RECORDS_PER_FILE)])
     parsed.unpersist()
 
 

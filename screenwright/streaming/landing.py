@@ -9,21 +9,25 @@ again, even after a restart, is not emitted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from screenwright.operators.landing import new_file_events
 from screenwright.sources.writers import read_batches, table_exists, write_batch
 
 FILE_EVENT_COLUMNS = ["business_id", "product_id", "file_path", "timestamp", "event_type"]
+FILE_EVENT_VALUE = "businessId string, productId string, filePath string, timestamp string, eventType string"
 
 
 def emit_batch(spark: SparkSession, out: str, events: DataFrame, batch_id: int) -> None:
     fresh = new_file_events(events)
     if table_exists(spark, out):
         # A replayed batch may find its own earlier output: only older batches count as emitted.
-        earlier = read_batches(spark, out).where(f"batch_id < {batch_id}").select("file_path")
+        earlier = _events(read_batches(spark, out).where(f"batch_id < {batch_id}")).select("file_path")
         fresh = fresh.join(earlier, "file_path", "left_anti")
-    write_batch(fresh.select(*FILE_EVENT_COLUMNS), out, batch_id)
+    names = [field.split()[0] for field in FILE_EVENT_VALUE.split(", ")]
+    value = F.to_json(F.struct(*[F.col(c).alias(n) for c, n in zip(FILE_EVENT_COLUMNS, names)]))
+    write_batch(fresh.select(F.encode("event_type", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value")), out, batch_id)
 
 
 def start_new_file_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str,
@@ -34,5 +38,11 @@ def start_new_file_events(spark: SparkSession, events: DataFrame, out: str, chec
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _events(messages: DataFrame) -> DataFrame:
+    values = messages.select(F.from_json(F.decode("value", "UTF-8"), FILE_EVENT_VALUE).alias("v")).select("v.*")
+    return values.toDF(*FILE_EVENT_COLUMNS)
+
+
 def read_file_events(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, out).select(*FILE_EVENT_COLUMNS)
+    """The published events, their values taken apart."""
+    return _events(read_batches(spark, out))

@@ -123,9 +123,28 @@ def test_screened_records_flag_hits_like_case_routing(spark, medium):
     screened = screening.screened_records(records, responses, risks)
     routed = screening.open_screening_cases(responses, risks)
     joined = screened.join(routed, ["request_id", "record_number"])
-    assert joined.count() == screened.count() > 0
+    assert screened.count() == records.count() > joined.count() > 0
+    assert screened.join(routed, ["request_id", "record_number"], "left_anti").where("hit or risks is not null").count() == 0
     assert joined.where(F.col("hit") != (F.col("route") == "case")).count() == 0
-    assert joined.where(F.size("risks") != F.col("risk_count")).count() == 0
+    assert joined.where(F.coalesce(F.size("risks"), F.lit(0)) != F.col("risk_count")).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_screened_records_and_their_json(spark, request, workdir, scale):
+    import json
+
+    folder = request.getfixturevalue(scale)
+    got = plans.screen_and_resolve_records(spark, folder, out=f"{workdir}/o")
+    assert_same(got, duck(folder), plans.SCREENED_RECORDS_SQL)
+    lines = spark.read.text(f"{workdir}/o/json").select("value", "request_id").collect()
+    rows = {(r.request_id, r.record_number): r for r in got.collect()}
+    assert len(lines) == got.count()
+    for line in lines:
+        value = json.loads(line.value)
+        row = rows[line.request_id, value["recordNumber"]]
+        assert list(value) == ["fileName", "requestId", "data", "recordNumber", "fieldLength", "risks", "hit"]
+        if scale == "medium":
+            assert value["data"] == row.data.asDict() and value["hit"] == row.hit
 
 
 def test_fuzzy_names_in_other_alphabets(spark):

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from screenwright.operators import rescreening
 from screenwright.operators.intake import split_file_requests
 from screenwright.operators.messages import latest_screened_records
+from screenwright.plans import messages as message_plans
 from screenwright.plans import rescreening as plans
+from screenwright.sources.messages import MESSAGE_TYPE
 from screenwright.sources.tables import Tables
+from screenwright.streaming.results import ResultStore, read_results
 
 
 @pytest.mark.parametrize("scale", ["medium", "odd"])
@@ -39,12 +42,24 @@ def test_corrected_records_need_no_further_change(spark, medium, workdir):
     known = {r.risk_id for r in t.risk_list.collect()}
     rows = changes.collect()
     assert rows and all(set(r.new_ids) <= known and not set(r.withdrawn_ids) & known for r in rows)
-    later = t.record_messages.agg(F.max("timestamp")).first()[0]
-    fixed = (spark.read.parquet(f"{workdir}/o/record_topic").withColumns({
-        "topic": F.lit("again"), "partition": F.lit(99), "offset": F.monotonically_increasing_id(),
-        "timestamp": F.lit(later)}))
-    both = t.record_messages.unionByName(fixed, allowMissingColumns=True)
-    assert rescreening.rescreen_stored_records(both, t.risk_list).isEmpty()
+    fixed = spark.read.schema(MESSAGE_TYPE).parquet(f"{workdir}/o/record_topic")
+    assert fixed.select("offset").distinct().count() == len(rows)
+    assert rescreening.rescreen_stored_records(t.record_messages.unionByName(fixed), t.risk_list).isEmpty()
+    assert plans.rescreen_stored_records(spark, medium, out=f"{workdir}/o").isEmpty()
+
+
+def test_corrections_reach_the_stored_results(spark, medium, workdir):
+    before = message_plans.store_screened_results(spark, medium, out=f"{workdir}/store")
+    unchanged = {tuple(r) for r in before.select("request_id", "record_number", "raw_text").collect()}
+    changes = plans.rescreen_stored_records(spark, medium, out=f"{workdir}/o", store=f"{workdir}/store").collect()
+    stored = read_results(spark, ResultStore(f"{workdir}/store"))
+    assert {tuple(r) for r in stored.select("request_id", "record_number", "raw_text").collect()} == unchanged
+    ids = stored.groupBy("request_id", "record_number").agg(F.collect_set("matchable_item_id").alias("ids"))
+    ids = {(r.request_id, r.record_number): set(r.ids) for r in ids.collect()}
+    for r in changes:
+        found = ids[r.request_id, r.record_number]
+        assert set(map(str, r.new_ids)) <= found and not set(map(str, r.withdrawn_ids)) & found
+    assert message_plans.store_screened_results(spark, medium, out=f"{workdir}/store").exceptAll(stored).isEmpty()
 
 
 def test_archive_holds_every_message_once_and_resumes(spark, medium, workdir):
