@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenwright.operators import intake, screening
+from screenwright.operators import identities, intake, screening
 from screenwright.session import job_output
 from screenwright.sources.tables import Tables
 from screenwright.sources.writers import save_table, write_json_results
@@ -59,6 +59,12 @@ def fuzzy_name_screening(spark: SparkSession, folder: str) -> DataFrame:
     return screening.fuzzy_screen_names(records, t.risk_list)
 
 
+def link_client_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind every registered record, across all clients' files."""
+    t = Tables(spark, folder)
+    return identities.link_client_identities(intake.named_records(t.file_lines, t.request_registry))
+
+
 # The results above stated in DuckDB SQL over the same tables; the tests compare each job with its statement.
 
 SETTLED_ATTEMPTS_SQL = """
@@ -145,3 +151,28 @@ SELECT request_id, record_number::BIGINT AS record_number, coalesce(ids, []::INT
        coalesce(len(ids), 0) > 0 AS hit
 FROM m
 """
+
+CLIENT_IDENTITIES_SQL = r"""
+WITH RECURSIVE l AS (
+  SELECT file_path, line, rank() OVER (PARTITION BY file_path ORDER BY byte_offset) - 1 AS idx,
+         count(*) OVER (PARTITION BY file_path) AS n
+  FROM file_lines),
+rec AS (SELECT r.request_id, l.idx AS record_number, string_split(l.line, '|') AS f
+        FROM request_registry r JOIN l ON l.file_path = r.file_path
+        WHERE l.idx BETWEEN 1 AND l.n - 2 AND len(string_split(l.line, '|')) = 13),
+v AS MATERIALIZED (
+  SELECT request_id, record_number, row_number() OVER (ORDER BY request_id, record_number) AS i,
+         nullif(lower(trim(regexp_replace(nfc_normalize(f[2]), '\s+', ' ', 'g'))), '') AS name,
+         nullif(trim(f[5]), '') AS dob, nullif(trim(f[6]), '') AS ssn
+  FROM rec),
+k AS (SELECT i, 1 AS pair, name AS one, dob AS other FROM v UNION ALL SELECT i, 2, name, ssn FROM v
+      UNION ALL SELECT i, 3, dob, ssn FROM v),
+e AS MATERIALIZED (
+  SELECT i, min(i) OVER (PARTITION BY pair, one, other) AS j FROM k WHERE one IS NOT NULL AND other IS NOT NULL),
+b AS MATERIALIZED (SELECT i, j FROM e WHERE i <> j UNION SELECT j, i FROM e WHERE i <> j),
+reach AS (SELECT i, i AS root FROM v UNION SELECT b.j, reach.root FROM reach JOIN b ON b.i = reach.i WHERE reach.root < b.j),
+p AS (SELECT i, min(root) AS root FROM reach GROUP BY i)
+SELECT v.request_id, v.record_number::BIGINT AS record_number, w.request_id || '-' || w.record_number AS person_id,
+       (count(*) OVER (PARTITION BY p.root))::BIGINT AS person_records
+FROM p JOIN v ON v.i = p.i JOIN v w ON w.i = p.root
+"""
