@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from screenwright.operators import intake, messages as msg, results
 from screenwright.session import job_output
 from screenwright.sources.messages import MESSAGE_TYPE, stream_table, write_messages
+from screenwright.sources.named_files import write_named_files
 from screenwright.sources.tables import Tables, table_path
-from screenwright.sources.writers import save_table, write_lines_per_group
+from screenwright.sources.writers import save_table
 from screenwright.streaming import results as result_stream
 
 
@@ -142,12 +143,12 @@ def frame_records_as_files(spark: SparkSession, folder: str, out: str | None = N
     """Framed files rebuilt from screened records, one text file per request.
 
     The framed lines are saved as ``lines`` and returned; the files are
-    written from that table under ``files/file_name=<name>``, one file per
-    request with its lines in order.
+    written from that table as ``files/<business>_<product>_<request>.txt``, and
+    end with the last digit of their footer.
     """
     root = job_output(spark, out, "frame")
     lines = save_table(results.framed_file_lines(Tables(spark, folder).record_messages), f"{root}/lines")
-    write_lines_per_group(lines, f"{root}/files", "file_name", "line_index")
+    write_named_files(lines, f"{root}/files", "line_index")
     return lines
 
 

@@ -112,18 +112,6 @@ def save_table(rows: DataFrame, path: str, partition_cols: Sequence[str] = (),
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_lines_per_group(rows: DataFrame, root: str, group_col: str, order_col: str) -> None:
-    """Write ``line`` as one text file per value of ``group_col``, lines in ``order_col`` order.
-
-    A group's lines go to one task (a file has one writer), sorted there by
-    ``order_col``; groups are spread over ``spark.sql.shuffle.partitions``
-    tasks.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition(tasks, group_col).sortWithinPartitions(group_col, order_col)
-     .select(group_col, "line").write.partitionBy(group_col).text(root))
-
-
 def write_json_results(screened: DataFrame, root: str, one_file_per_record: bool = False) -> None:
     """Write screened records as JSON Lines under one folder per request.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
+from screenwright.sources.named_files import write_named_files
 
 
 def _table(spark, folder, name):
@@ -105,18 +106,25 @@ def test_framed_files_hold_their_lines_in_order(spark, medium, workdir):
     for r in lines.collect():
         expected.setdefault(r.file_name, []).append((r.line_index, r.line))
     root = os.path.join(out, "files")
-    folders = {d.split("=", 1)[1]: os.path.join(root, d) for d in os.listdir(root) if d.startswith("file_name=")}
-    assert set(folders) == set(expected)
-    for name, path in folders.items():
-        parts = [f for f in os.listdir(path) if f.startswith("part-")]
-        assert len(parts) == 1, name
-        with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
+    assert set(os.listdir(root)) == set(expected)
+    for name in expected:
+        with open(os.path.join(root, name), encoding="utf-8", newline="") as fh:
             text = fh.read()
         body = [line for _, line in sorted(expected[name])]
-        assert text == "\n".join(body) + "\n"
+        assert text == "\n".join(body)
         assert body[0].startswith("BusinessName,") and body[-1] == str(len(body) - 2)
 
 
+def test_named_files_with_odd_lines(spark, workdir):
+    rows = [("b/c.txt", 2, ""), ("b/c.txt", 1, "Zoë|"), ("one.txt", 1, "x"), ("blank.txt", 1, "")]
+    lines = spark.createDataFrame(rows, "file_name string, n int, line string")
+    for _ in range(2):  # written again, the files are replaced
+        write_named_files(lines, f"{workdir}/files", "n")
+    write_named_files(lines.where("false"), f"{workdir}/none", "n")
+    found = {name: open(f"{workdir}/files/{name}", "rb").read() for name in os.listdir(f"{workdir}/files")}
+    assert found == {"b%2Fc.txt": "Zoë|\n".encode(), "one.txt": b"x", "blank.txt": b""}
+
+
 def test_cases_and_cleared_rows_are_written_apart(spark, medium, workdir):
     out = os.path.join(workdir, "cases")
     routed = screening.open_screening_cases(spark, medium, out=out)
