@@ -71,7 +71,7 @@ def encode_record_messages(spark: SparkSession, folder: str, topic: str | None =
     return encoded
 
 
-def _run_result_store(spark: SparkSession, folder: str, out: str | None) -> result_stream.ResultStore:
+def run_result_store(spark: SparkSession, folder: str, out: str | None) -> result_stream.ResultStore:
     store = result_stream.ResultStore(job_output(spark, out, "results"))
     topic = stream_table(spark, table_path(folder, "record_messages"), MESSAGE_TYPE)
     result_stream.start_store_results(spark, topic, store).awaitTermination()
@@ -85,7 +85,7 @@ def store_screened_results(spark: SparkSession, folder: str, out: str | None = N
     ``dead_letters`` and ``notifications``. Run again with the same ``out``, it
     resumes from its checkpoint and reads only new messages.
     """
-    return result_stream.read_results(spark, _run_result_store(spark, folder, out))
+    return result_stream.read_results(spark, run_result_store(spark, folder, out))
 
 
 def request_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def track_request_progress(spark: SparkSession, folder: str, out: str | None = N
     The result store runs first; a second stream over its notifications
     recounts the touched requests and writes ``progress`` events under ``out``.
     """
-    store = _run_result_store(spark, folder, out)
+    store = run_result_store(spark, folder, out)
     result_stream.start_track_progress(spark, store).awaitTermination()
     return result_stream.read_progress(spark, store)
 

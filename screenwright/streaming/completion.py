@@ -1,8 +1,8 @@
 """Request completion stream: follow provider answers until every valid record is screened.
 
 Per request the job keeps, across micro-batches, the first successful answer
-time of every record (a state table written per batch). After each batch it
-recomputes the touched requests from that state: the distinct count, and the
+time of every record (a state table written per batch, in buckets of requests).
+After each batch it recomputes the touched requests from their buckets: the distinct count, and the
 moment the running count first reached the request's total. Replays rewrite
 their own batch, so no record is counted twice.
 """
@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from screenwright.operators.ranking import rank_in_group
 from screenwright.sources.writers import read_batches, write_batch
+from screenwright.streaming.results import in_buckets_of, request_bucket
 
 # Bucket width, in microseconds, for ranking a request's answers by time (one hour).
 TIME_BUCKET_MICROS = 3_600 * 1_000_000
+STATE_TYPE = "request_id string, record_number bigint, responded_at timestamp, bucket int, batch_id bigint"
 
 
 def completion_status(signals: DataFrame, totals: DataFrame) -> DataFrame:
@@ -44,10 +46,11 @@ def completion_status(signals: DataFrame, totals: DataFrame) -> DataFrame:
 def completion_batch(spark: SparkSession, state: str, out: str, totals: DataFrame,
                      answers: DataFrame, batch_id: int) -> None:
     ok = answers.where(F.col("error").isNull()).select("request_id", "record_number", "responded_at")
-    write_batch(ok.groupBy("request_id", "record_number").agg(F.min("responded_at").alias("responded_at")),
-                state, batch_id)
+    first = ok.groupBy("request_id", "record_number").agg(F.min("responded_at").alias("responded_at"))
+    write_batch(first.withColumn("bucket", request_bucket()), state, batch_id, ["bucket"], spread=[F.col("record_number") % 16])
     touched = ok.select("request_id").distinct()
-    signals = read_batches(spark, state).join(touched, "request_id", "left_semi")
+    stored = read_batches(spark, state, STATE_TYPE)
+    signals = in_buckets_of(stored, touched).join(touched, "request_id", "left_semi")
     write_batch(completion_status(signals, totals), out, batch_id)
 
 
