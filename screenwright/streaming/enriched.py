@@ -34,7 +34,7 @@ def stream_enriched_lines(spark: SparkSession, folder: str, max_files_per_trigge
 def enriched_batch(root: str, lines: DataFrame, batch_id: int) -> None:
     """Store one arrival batch; a line's position in its file split orders copies of a record."""
     parsed = (lines.withColumn("_row", F.monotonically_increasing_id())
-              .withColumn("v", parse_json_value(F.col("value"), RECORD_VALUE_TYPE)).persist())
+              .withColumn("v", parse_json_value(F.col("value"), RECORD_VALUE_TYPE)))
     write_batch(parsed.where(~F.col("v")["ok"]).select("source_file", "value"), f"{root}/dead_letters", batch_id)
     v = F.col("v")
     kept = parsed.where(v["ok"] & routable_request(v["requestId"]) & v["recordNumber"].isNotNull()).select(
@@ -43,7 +43,6 @@ def enriched_batch(root: str, lines: DataFrame, batch_id: int) -> None:
     flat = flatten_results(kept, carry=("copy_order",))
     write_batch(flat.withColumn("p_request", F.col("request_id")), f"{root}/results", batch_id, ["p_request"],
                 spread=[F.floor(F.col("record_number") / RECORDS_PER_FILE)])
-    parsed.unpersist()
 
 
 def start_enriched_files(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
