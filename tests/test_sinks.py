@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
 from screenwright.sources.named_files import write_named_files
+from screenwright.sources.writers import write_json_results
 
 
 def _table(spark, folder, name):
@@ -125,6 +127,13 @@ def test_named_files_with_odd_lines(spark, workdir):
     assert found == {"b%2Fc.txt": "Zoë|\n".encode(), "one.txt": b"x", "blank.txt": b""}
 
 
+def test_screened_records_fill_one_file_for_many_records(spark, workdir):
+    rows = spark.range(4000).select(F.lit("r").alias("request_id"), F.col("id").alias("record_number"), F.lit("x").alias("line"))
+    write_json_results(rows, f"{workdir}/json")
+    assert spark.read.text(f"{workdir}/json").count() == 4000
+    assert len(list(pathlib.Path(workdir, "json", "request_id=r").glob("part-*"))) == 1
+
+
 def test_cases_and_cleared_rows_are_written_apart(spark, medium, workdir):
     out = os.path.join(workdir, "cases")
     routed = screening.open_screening_cases(spark, medium, out=out)
