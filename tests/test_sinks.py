@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
-from screenwright.sources.named_files import write_named_files
+from screenwright.sources.named_files import read_small_files, write_named_files
 from screenwright.sources.writers import write_json_results
 
 
@@ -127,6 +127,18 @@ def test_named_files_with_odd_lines(spark, workdir):
     assert found == {"b%2Fc.txt": "Zoë|\n".encode(), "one.txt": b"x", "blank.txt": b""}
 
 
+def test_small_files_hold_every_line_and_lie_a_thousand_in_a_folder(spark, workdir):
+    rows = [("a/b c+é%", n, f'{{"recordNumber":{n}}}') for n in range(2500)] + [(None, None, ""), ("a", 7, "x"), ("a", 7, "x")]
+    records = spark.createDataFrame(rows, "request_id string, record_number long, line string")
+    write_json_results(records, f"{workdir}/small", one_file_per_record=True)
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{workdir}/small") for f in names]
+    assert len(files) == len(rows) and max(len(f) for _, _, f in os.walk(f"{workdir}/small")) == 1000
+    found = read_small_files(spark, f"{workdir}/small").select("request_id", "line").collect()
+    assert sorted(map(str, found)) == sorted(f"Row(request_id={r!r}, line={t!r})" for r, _, t in rows)
+    write_json_results(records.where("false"), f"{workdir}/none", one_file_per_record=True)
+    assert read_small_files(spark, f"{workdir}/none").isEmpty() and read_small_files(spark, f"{workdir}/absent").isEmpty()
+
+
 def test_screened_records_fill_one_file_for_many_records(spark, workdir):
     rows = spark.range(4000).select(F.lit("r").alias("request_id"), F.col("id").alias("record_number"), F.lit("x").alias("line"))
     write_json_results(rows, f"{workdir}/json")
