@@ -12,7 +12,7 @@ from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
 from screenwright.sources.named_files import read_small_files, write_named_files
-from screenwright.sources.writers import write_json_results
+from screenwright.sources.writers import write_json_results, write_text_parts
 
 
 def _table(spark, folder, name):
@@ -139,6 +139,15 @@ def test_small_files_hold_every_line_and_lie_a_thousand_in_a_folder(spark, workd
     assert read_small_files(spark, f"{workdir}/none").isEmpty() and read_small_files(spark, f"{workdir}/absent").isEmpty()
 
 
+def test_parts_are_single_files_whose_number_follows_the_records(spark, workdir):
+    rows = [("r", n, n // 2, f"t{n}") for n in range(2100)] + [("s", 1, 0, "")]
+    write_text_parts(spark.createDataFrame(rows, "request_id string, record_number long, part_no int, line string"), f"{workdir}/parts")
+    found = {p.relative_to(f"{workdir}/parts").as_posix(): sorted(p.read_text().splitlines())
+             for p in pathlib.Path(workdir, "parts").rglob("*.txt")}
+    assert found == {"request_id=s/block=0/part-0.txt": [""]} | {
+        f"request_id=r/block={n // 1000}/part-{n}.txt": sorted([f"t{2 * n}", f"t{2 * n + 1}"]) for n in range(1050)}
+
+
 def test_screened_records_fill_one_file_for_many_records(spark, workdir):
     rows = spark.range(4000).select(F.lit("r").alias("request_id"), F.col("id").alias("record_number"), F.lit("x").alias("line"))
     write_json_results(rows, f"{workdir}/json")
