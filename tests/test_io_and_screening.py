@@ -82,6 +82,20 @@ def test_export_writes_every_row_once_with_header(spark, medium, workdir):
         assert all(r["raw_text"] in raw or r["raw_text"] == "" for r in csv.DictReader(f))
 
 
+def test_an_exported_batch_is_one_named_file_with_its_values_unchanged(spark, workdir):
+    values = [' a,"b" ', "", None, "two\nlines", "Zoë", "back\\slash", "#x"]
+    rows = spark.createDataFrame([("b", "p q", "r", n, None, v, n // 4) for n, v in enumerate(values)],
+                                 "business_id string, product_id string, request_id string, record_number long, hit_index int, "
+                                 "raw_text string, batch_no int")
+    for _ in range(2):  # exported again, the files are replaced
+        export_csv_batches(rows, workdir)
+    files = sorted(glob.glob(os.path.join(workdir, "**", "*.*"), recursive=True))
+    assert [os.path.relpath(f, workdir) for f in files] == [
+        f"business=b/product=p%20q/request=r/batch_no={n}/rows.csv" for n in (0, 1)]
+    got = [r for f in files for r in csv.DictReader(open(f, newline="", encoding="utf-8"))]
+    assert [r["raw_text"] for r in got] == [v or "" for v in values] and got[0]["product_id"] == "p q"
+
+
 def test_batches_follow_the_batch_size(spark):
     # Invented results: 25 records at batch size 10 give 3 batches, hits of a record stay together.
     rows = [("r", "b", "p", f"f{n}", f"f{n}", n, 13, 25, True, "", True, "x", h, "m", "d", "1", "risk")
