@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import pathlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
-from screenwright.sources.named_files import read_small_files, write_named_files
+from screenwright.sources.named_files import NamedTextWriter, read_small_files, write_named_files
 from screenwright.sources.writers import write_json_results, write_text_parts
 
 
@@ -127,6 +128,17 @@ def test_named_files_with_odd_lines(spark, workdir):
     assert found == {"b%2Fc.txt": "Zoë|\n".encode(), "one.txt": b"x", "blank.txt": b""}
 
 
+def test_files_go_on_from_one_batch_of_lines_to_the_next(workdir):
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([dict(zip(("folder", "file_name", "line"), r)) for r in rows])
+
+    writer = NamedTextWriter(f"{workdir}/files", "head\n", "\n")
+    done = writer.write(iter([batch(("a", "1", "x"), ("a", "2", "y")), batch(("a", "2", "")), batch(("a", "2", "z"), ("b", "2", "é"))]))
+    writer.commit([done, writer.write(iter([]))])
+    found = {p.relative_to(f"{workdir}/files").as_posix(): p.read_text() for p in pathlib.Path(workdir, "files").rglob("*") if p.is_file()}
+    assert found == {"a/1": "head\nx\n", "a/2": "head\ny\n\nz\n", "b/2": "head\né\n"}
+
+
 def test_small_files_hold_every_line_and_lie_a_thousand_in_a_folder(spark, workdir):
     rows = [("a/b c+é%", n, f'{{"recordNumber":{n}}}') for n in range(2500)] + [(None, None, ""), ("a", 7, "x"), ("a", 7, "x")]
     records = spark.createDataFrame(rows, "request_id string, record_number long, line string")
