@@ -13,7 +13,7 @@ from screenwright.operators import intake as ops
 from screenwright.operators import landing
 from screenwright.plans import intake, messages, screening, tracking
 from screenwright.sources.named_files import NamedTextWriter, read_small_files, write_named_files
-from screenwright.sources.writers import write_json_results, write_text_parts
+from screenwright.sources.writers import read_batches, write_batch, write_json_results, write_text_parts
 
 
 def _table(spark, folder, name):
@@ -139,6 +139,19 @@ def test_files_go_on_from_one_batch_of_lines_to_the_next(workdir):
     assert found == {"a/1": "head\nx\n", "a/2": "head\ny\n\nz\n", "b/2": "head\né\n"}
 
 
+def test_a_large_group_of_a_batch_is_written_by_several_tasks(spark, workdir):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.lit("r").alias("request"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set(name, "1m")
+    try:
+        write_batch(rows, f"{workdir}/table", 0, ["request"], spread=[F.floor(F.col("id") / 1_000_000)])
+    finally:
+        spark.conf.unset(name)
+    assert len(list(pathlib.Path(workdir, "table").rglob("*.parquet"))) > 3
+    stored = read_batches(spark, f"{workdir}/table")
+    assert sorted(stored.columns) == ["batch_id", "id", "request", "text"] and stored.distinct().count() == 200_000
+
+
 def test_small_files_hold_every_line_and_lie_a_thousand_in_a_folder(spark, workdir):
     rows = [("a/b c+é%", n, f'{{"recordNumber":{n}}}') for n in range(2500)] + [(None, None, ""), ("a", 7, "x"), ("a", 7, "x")]
     records = spark.createDataFrame(rows, "request_id string, record_number long, line string")
