@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from screenwright.llm.bpe import codec, n_tokens
 from screenwright.llm.decontaminate import find_leaks
 from screenwright.llm.line_dedup import drop_frequent_lines
-from screenwright.llm.near_dedup import near_duplicates
+from screenwright.llm.near_dedup import broadcast_if_small, near_duplicates
 from screenwright.llm.quality import clean_documents
 from screenwright.llm.queries import benchmark_items, rank_file
 from screenwright.session import job_folder
@@ -62,7 +62,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if not repeated.isEmpty():
         docs, key = _stored(spark, _numbered(docs), "numbered"), "_key"
     dropped = near_duplicates(docs, key).where("not kept").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(_stored(spark, dropped, "dropped"), key, "left_anti").select(*columns)
+    return docs.join(broadcast_if_small(_stored(spark, dropped, "dropped")), key, "left_anti").select(*columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

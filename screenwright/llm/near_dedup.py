@@ -189,7 +189,7 @@ def _in_tasks(members: DataFrame, group: str, block: int) -> DataFrame:
     """
     sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, group).withColumn("own", own).withColumn(
+    dealt = members.join(_large(sizes), group).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
     dealt = dealt.withColumn("task", task).drop(group, "own", "other", "blocks")
@@ -202,9 +202,18 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored table of a few numbers per row for broadcast if it has at most ``max_rows`` (16 MB)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _large(df: DataFrame) -> DataFrame:
+    """Mark a table that grows with the documents for a sort-merge join.
+
+    Spark would broadcast it while its size on disk or in a shuffle is small. In
+    the driver's memory it takes many times that size.
+    """
+    return df.hint("merge")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark a stored table of a few numbers per row for broadcast if it has at most ``max_rows`` (5 MB)."""
+    return F.broadcast(df) if df.count() <= max_rows else _large(df)
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -222,10 +231,10 @@ def connected(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(_large(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = _stored(large, "links")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.join(_large(least), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = _stored(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
@@ -252,19 +261,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = banded.join(shared, "band").join(classes.select("id", "signature"), "id")
+    members = banded.join(_large(shared), "band").join(_large(classes.select("id", "signature")), "id")
     possible = _in_tasks(members, "band", block).mapInPandas(_possible_links(least), "a long, b long")
     blobs = connected(possible.where("a > b"))
 
     nodes = _stored(blobs.select(F.col("a").alias("id"), F.col("b").alias("blob")).unionAll(
         blobs.select(F.col("b").alias("id"), F.col("b").alias("blob"))).distinct(), "candidates")
-    texts = rows.join(_small(nodes), "id").join(classes.select("id", "signature"), "id")
+    texts = rows.join(broadcast_if_small(nodes), "id").join(_large(classes.select("id", "signature")), "id")
     found = _in_tasks(texts, "blob", block).mapInPandas(_confirmed_links(least, percent), "a long, b long")
     linked = connected(found.where("a > b")).select(F.col("a").alias("first_id"), F.col("b").alias("root"))
 
-    first = classes.select("set_key", F.col("id").alias("first_id")).join(linked, "first_id", "left").select(
+    first = classes.select("set_key", F.col("id").alias("first_id")).join(_large(linked), "first_id", "left").select(
         "set_key", F.coalesce("root", "first_id").alias("component_id"))
-    out = sketches.join(first, "set_key", "left")
+    out = sketches.join(_large(first), "set_key", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))

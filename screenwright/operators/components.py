@@ -19,7 +19,8 @@ def connected(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: neighbours larger than a node,
     then those smaller, are attached to the smallest neighbour. No step gathers
     a node's neighbours, so a hub of any size stays spread out. Every step is a
-    written table, from which lost tasks start again.
+    written table, from which lost tasks start again. The joins are sort-merge joins,
+    as a broadcast would take many times a table's size in the driver's memory.
     """
     links, before = _stored(links.distinct()), None
     while True:
@@ -29,7 +30,7 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = _stored(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        large = _stored(both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = large.join(least.hint("merge"), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = _stored(small.unionAll(least.select("a", F.col("m").alias("b"))).distinct())

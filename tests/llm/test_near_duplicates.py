@@ -57,3 +57,10 @@ def test_missing_keys_and_empty_table(spark):
     got = sorted(map(tuple, near_duplicates(docs).collect()), key=repr)
     assert got == [(2, 2, 2, True), (2, 2, 2, True), (4, 2, 2, False), (None, 2, None, True)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame(list(made_texts().items()), "doc_id long, text string")
+    near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
